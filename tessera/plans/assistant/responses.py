@@ -57,11 +57,16 @@ def question_frequency(responses: DataFrame) -> DataFrame:
 
 
 def _code_only(sql: Column) -> Column:
-    """SQL with string literals, quoted names and comments blanked out."""
-    no_block = F.regexp_replace(sql, r"(?s)/\*.*?\*/", " ")
-    no_line = F.regexp_replace(no_block, r"--[^\n]*", " ")
-    no_strings = F.regexp_replace(no_line, r"'(?:[^']|'')*'", " '' ")
-    return F.regexp_replace(no_strings, r"\"(?:[^\"]|\"\")*\"|`(?:[^`]|``)*`", " q ")
+    """SQL with string literals, quoted names and comments blanked out.
+
+    One left-to-right pass, so a comment marker inside a string (or a quote
+    inside a comment) is read as the lexer would.
+    """
+    quoted = r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|`(?:[^`]|``)*`"
+    # Comments go (strings are matched first and put back as they were) ...
+    no_comments = F.regexp_replace(sql, r"(?s)(" + quoted + r")|--[^\n]*|/\*.*?\*/", "$1")
+    # ... then literals and quoted names become a neutral token.
+    return F.regexp_replace(no_comments, quoted, " _ ")
 
 
 def read_only_verdict(sql: Column) -> Column:
