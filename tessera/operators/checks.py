@@ -2,7 +2,10 @@
 
 Parquet tables do not enforce keys, so the loads run these checks before
 writing.  Each check is a small DataFrame ``(table_name, check_name,
-violations)``; a whole report is their union and runs as one job.
+violations)``; a report is their union and runs as one action.  Not-null
+and key checks of a table share one aggregation by key (partial
+aggregation keeps it cheap however skewed the key is); a reference check
+is an anti-join against the parent's keys.
 """
 
 from __future__ import annotations
@@ -14,23 +17,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _row(table: str, check: str, violations) -> list:
-    return [F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-            F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations")]
+def _any_null(columns: Sequence[str]):
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+
+
+def key_checks(df: DataFrame, table: str, required: Sequence[str], key: Sequence[str],
+               key_check: str = "primary_key") -> DataFrame:
+    """Two rows: rows with a NULL in a required column, and rows whose key repeats."""
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_any_null(required)).alias("nulls"))
+    totals = per_key.agg(
+        F.sum("nulls").alias("not_null"),
+        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias(key_check),
+    )
+    return totals.select(
+        F.lit(table).alias("table_name"),
+        F.explode(F.array(
+            F.struct(F.lit("not_null").alias("check_name"), F.col("not_null").alias("v")),
+            F.struct(F.lit(key_check).alias("check_name"), F.col(key_check).alias("v")),
+        )).alias("c"),
+    ).select("table_name", "c.check_name",
+             F.coalesce(F.col("c.v"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def not_null(df: DataFrame, table: str, columns: Sequence[str], check: str = "not_null") -> DataFrame:
     """Rows with a NULL in any of ``columns``."""
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
-    return df.agg(F.count_if(any_null).alias("v")).select(*_row(table, check, F.col("v")))
+    return df.agg(F.count_if(_any_null(columns)).alias("v")).select(
+        F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+        F.col("v").cast("bigint").alias("violations"))
 
 
 def unique(df: DataFrame, table: str, key: Sequence[str], check: str = "primary_key") -> DataFrame:
     """Rows whose key occurs more than once."""
     counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") > 1).agg(F.sum("n").alias("v")).select(
-        *_row(table, check, F.col("v"))
-    )
+    return counts.agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("v")).select(
+        F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+        F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def foreign_key(
@@ -42,9 +64,12 @@ def foreign_key(
     check: str,
 ) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row."""
-    renamed = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_columns, columns)]).distinct()
-    orphans = child.dropna(subset=list(columns)).join(renamed, list(columns), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("v")).select(*_row(table, check, F.col("v")))
+    renamed = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_columns, columns)])
+    orphans = child.select(*columns).dropna(subset=list(columns)).join(
+        renamed, list(columns), "left_anti")
+    return orphans.agg(F.count(F.lit(1)).alias("v")).select(
+        F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+        F.col("v").cast("bigint").alias("violations"))
 
 
 def report(checks: Iterable[DataFrame]) -> DataFrame:
@@ -58,7 +83,7 @@ class IntegrityError(ValueError):
 
 def require_clean(checks: DataFrame, what: str) -> None:
     """Run a check report and raise if any violation count is above zero."""
-    bad = [r for r in checks.where(F.col("violations") > 0).collect()]
+    bad = checks.where(F.col("violations") > 0).collect()
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.check_name}={r.violations}" for r in bad)
         raise IntegrityError(f"{what}: constraint violations: {detail}")

@@ -5,8 +5,8 @@ all rows of one key, or all rows, through one task.  Rows are
 range-partitioned and sorted once, each row gets its partition number and
 its position inside that partition, and per-partition totals (one row per
 partition, or per partition and key) carry the rest.  The sorted rows are
-checkpointed because range bounds are sampled: re-running the sort could
-draw other bounds and shift positions.
+written to the session's checkpoint folder because range bounds are
+sampled: re-running the sort could draw other bounds and shift positions.
 """
 
 from __future__ import annotations
@@ -16,28 +16,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_dir
+from tessera.session import scratch_path
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh folder under the checkpoint folder and read it back.
+
+    This cuts the lineage: later jobs read the written rows instead of
+    recomputing them, and a lost executor costs a re-read, not a re-sort.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def sorted_partitions(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     """Sort ``df`` globally and add ``_part`` (partition number) and ``_idx`` (position in it).
 
     Partitions are numbered in sort order, so ``(_part, _idx)`` is the rank
-    of a row.  The result is checkpointed.
+    of a row.  The numbered rows are materialised.
     """
-    checkpoint_dir(df.sparkSession)
-    numbered = (
-        df.orderBy(*order_by)
-        .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    return numbered.select(
-        *[c for c in numbered.columns if c != "_seq"],
-        F.shiftright("_seq", _ROW_BITS).alias("_part"),
-        F.col("_seq").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_idx"),
+    seq = F.monotonically_increasing_id()
+    numbered = df.orderBy(*order_by).select(
+        *df.columns,
+        F.shiftright(seq, _ROW_BITS).alias("_part"),
+        seq.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_idx"),
     )
+    return materialize(numbered, "sorted")
 
 
 def _with_position(numbered: DataFrame) -> DataFrame:
@@ -126,7 +133,9 @@ def running_sum(
     )
     with_local = parts.withColumn("_local", F.sum(value).over(local))
     totals = parts.groupBy("_part", *key).agg(F.sum(value).alias("_pt"))
-    earlier = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row per partition and key, so each window here is small.
+    earlier = (Window.partitionBy(*key) if key else Window).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
     carry = totals.select("_part", *key, F.sum("_pt").over(earlier).alias("_carry"))
     joined = with_local.join(carry, ["_part", *key])
     return joined.withColumn(

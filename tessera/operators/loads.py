@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -30,9 +31,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def replace_table(df: DataFrame, path: str, schema: T.StructType) -> None:
-    """Full refresh: the folder is rewritten with exactly these rows."""
-    conform(df, schema).write.mode("overwrite").parquet(path)
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count observed while the next action runs (no extra job)."""
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def replace_table(df: DataFrame, path: str, schema: T.StructType) -> int:
+    """Full refresh: the folder is rewritten with exactly these rows; returns their count."""
+    out, obs = counted(conform(df, schema))
+    out.write.mode("overwrite").parquet(path)
+    return int(obs.get["rows"])
 
 
 def insert_if_absent(
@@ -51,8 +60,11 @@ def insert_if_absent(
     )
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def append(df: DataFrame, path: str) -> int:
+    """Append rows to a table folder; returns the number appended."""
+    out, obs = counted(df)
+    out.write.mode("append").parquet(path)
+    return int(obs.get["rows"])
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -233,16 +233,37 @@ def build_clinical(staging: Staging) -> tuple[Tables, dict[str, DataFrame]]:
     return tables, classified
 
 
+def classify_staging(staging: Staging) -> dict[str, DataFrame]:
+    """Every staging row with its reject reason (NULL when it loads), for an empty warehouse.
+
+    Only what decides a row's fate is derived: which patients and
+    admissions load and which lab test names exist; no ids are assigned.
+    """
+    prows = patient_rows(staging["stage_patients"])
+    known = prows.where(F.col("reason").isNull()).select("PatientID").distinct()
+    arows = admission_rows(staging["stage_admissions"], known)
+    admissions = arows.where(F.col("reason").isNull()).select(
+        F.col("PatientID").alias("patient_id"), "admission_id").distinct()
+    labs = staging["stage_labs"]
+    tests = labs.where(non_blank("LabName") & non_blank("LabUnits")).select(
+        F.col("LabName").alias("lab_name")).distinct().withColumn("lab_test_id", F.lit(0))
+    return {
+        "stage_patients": prows,
+        "stage_admissions": arows,
+        "stage_diagnoses": diagnosis_rows(staging["stage_diagnoses"], admissions),
+        "stage_labs": lab_rows(labs, tests, admissions),
+    }
+
+
 def stage_validation(staging: Staging) -> DataFrame:
     """Rows per staging table and reason that would break the load (repeats included)."""
-    _, classified = build_clinical(staging)
     return reduce(
         DataFrame.unionByName,
         [
             rows.where(F.col("reason").isNotNull()).groupBy("reason").agg(
                 F.count(F.lit(1)).alias("bad_rows")
             ).select(F.lit(name).alias("stage_table"), "reason", "bad_rows")
-            for name, rows in classified.items()
+            for name, rows in classify_staging(staging).items()
         ],
     )
 
@@ -258,8 +279,7 @@ def integrity_checks(tables: Tables) -> DataFrame:
         df = tables[name]
         required = [c for c in schemas.CLINICAL[name].fieldNames()
                     if c not in schemas.CLINICAL_NULLABLE.get(name, set())]
-        parts.append(checks.not_null(df, name, required))
-        parts.append(checks.unique(df, name, schemas.CLINICAL_KEYS[name]))
+        parts.append(checks.key_checks(df, name, required, schemas.CLINICAL_KEYS[name]))
         if name in schemas.CLINICAL_LABELS:
             parts.append(checks.unique(df, name, [schemas.CLINICAL_LABELS[name]], "unique_label"))
     for child, cols, parent, pcols, check in schemas.CLINICAL_FOREIGN_KEYS:
@@ -291,8 +311,7 @@ def _phase(spark: SparkSession, target: str, new_rows: Tables, stored: Tables, w
     for name, df in new_rows.items():
         required = [c for c in schemas.CLINICAL[name].fieldNames()
                     if c not in schemas.CLINICAL_NULLABLE.get(name, set())]
-        parts.append(checks.not_null(df, name, required))
-        parts.append(checks.unique(df, name, schemas.CLINICAL_KEYS[name]))
+        parts.append(checks.key_checks(df, name, required, schemas.CLINICAL_KEYS[name]))
         if name in schemas.CLINICAL_LABELS:
             parts.append(checks.unique(after[name], name, [schemas.CLINICAL_LABELS[name]],
                                        "unique_label"))

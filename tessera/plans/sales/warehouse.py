@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera import schemas
@@ -28,8 +25,8 @@ def integrity_checks(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name in schemas.SALES_ORDER:
         df = tables[name]
-        parts.append(checks.not_null(df, name, schemas.SALES[name].fieldNames()))
-        parts.append(checks.unique(df, name, schemas.SALES_KEYS[name]))
+        parts.append(checks.key_checks(df, name, schemas.SALES[name].fieldNames(),
+                                       schemas.SALES_KEYS[name]))
     for child, col, parent, pcol in schemas.SALES_FOREIGN_KEYS:
         parts.append(checks.foreign_key(tables[child], child, [col], tables[parent], [pcol],
                                         f"fk_{col}"))
@@ -49,25 +46,14 @@ def load_sales(extract: DataFrame, target: str) -> DataFrame:
     tables, quarantine = build_sales_tables(extract)
     tables = {n: conform(df, schemas.SALES[n]).persist() for n, df in tables.items()}
     checks.require_clean(integrity_checks(tables), "sales load")
+    counts = []
     for name in schemas.SALES_ORDER:
-        replace_table(tables[name], f"{target}/{name}", schemas.SALES[name])
-    replace_table(quarantine, f"{target}/Quarantine", QUARANTINE)
+        counts.append((name, replace_table(tables[name], f"{target}/{name}",
+                                           schemas.SALES[name])))
+    counts.append(("Quarantine", replace_table(quarantine, f"{target}/Quarantine", QUARANTINE)))
     for df in tables.values():
         df.unpersist()
-    return table_counts(spark, target)
-
-
-def table_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Row counts of the written tables."""
-    names = [*schemas.SALES_ORDER, "Quarantine"]
-    return reduce(
-        DataFrame.unionByName,
-        [
-            spark.read.parquet(f"{target}/{n}").agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(n).alias("table_name"), "row_count")
-            for n in names
-        ],
-    )
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def read_sales(spark: SparkSession, target: str) -> dict[str, DataFrame]:
