@@ -260,10 +260,11 @@ def approx_lab_value_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
         F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_patients_per_test(t: Tables, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct patients per lab test (HyperLogLog++)."""
+def approx_distinct_patients_per_test(t: Tables, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct patients per lab test, from a mergeable HyperLogLog sketch."""
     return t["admission_lab_results"].groupBy("lab_test_id").agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_k)).cast("double")
+        .alias("approx_patients"))
 
 
 def lab_unit_conflicts(stage_labs: DataFrame) -> DataFrame:

@@ -338,10 +338,16 @@ def customer_namesakes(t: Tables) -> DataFrame:
     ).where(F.col("n_customers") > 1)
 
 
-def approx_distinct_customers_per_product(t: Tables, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct buying customers per product (HyperLogLog++)."""
+def approx_distinct_customers_per_product(t: Tables, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct buying customers per product.
+
+    A HyperLogLog sketch per product (2^lg_k buckets, about 1.6% error at
+    lg_k=12); sketches merge map-side, so only small sketches are shuffled.
+    The sketch keeps exact hash lists while a product has few customers, so
+    small counts are not distorted by bucket collisions.
+    """
     per = t["OrderDetail"].groupBy("ProductID").agg(
-        F.approx_count_distinct("CustomerID", rsd).alias("n")
+        F.hll_sketch_estimate(F.hll_sketch_agg("CustomerID", lg_k)).alias("n")
     )
     return per.join(t["Product"].select("ProductID", "ProductName"), "ProductID").select(
         "ProductName", F.col("n").cast("double").alias("ApproxCustomers")
