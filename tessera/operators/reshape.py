@@ -6,6 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the source yields fewer splits than that.
+
+    A large input arrives in many splits and is left alone (no shuffle); a
+    source stored as one or two big row groups would otherwise be parsed by
+    one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def zip_explode(df: DataFrame, lists: dict[str, Column], pos_col: str = "item") -> DataFrame:
     """One row per item of several position-aligned lists, stopping at the shortest.
 

@@ -30,8 +30,8 @@ from tessera import schemas
 from tessera.functions.dates import compact_to_date
 from tessera.functions.text import after_first_word, first_word, full_name, strip_ws
 from tessera.operators.joins import dimension_join
-from tessera.operators.keys import dense_ids, first_per_key, last_per_key
-from tessera.operators.reshape import zip_explode
+from tessera.operators.keys import dense_ids, first_per_key, last_per_key, materialize
+from tessera.operators.reshape import spread, zip_explode
 from tessera.plans.sales.extract import LINE_ORDER, invalid_lines, parse_lines
 
 ITEM_ORDER = [*LINE_ORDER, "item"]
@@ -152,10 +152,10 @@ def order_detail_table(valid: DataFrame, keys: DataFrame, product: DataFrame) ->
 def build_sales_tables(extract: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """All six sales tables and the quarantined lines, as lazy DataFrames.
 
-    The parsed extract is persisted because every table reads it; the
-    numbering steps checkpoint their own sorted inputs.
+    The parsed extract is materialised once because every table reads it;
+    the numbering steps materialise their own sorted inputs.
     """
-    parsed = parse_lines(extract).persist()
+    parsed = materialize(parse_lines(spread(extract)), "parsed-extract")
     valid = parsed.where(F.col("reason").isNull())
     dims = dimension_tables(dimension_rows(valid))
     customer = customer_table(valid, dims["Country"])
