@@ -26,7 +26,7 @@ from tessera.functions.numbers import blank_to_null_float
 from tessera.functions.text import non_blank
 from tessera.operators import checks
 from tessera.operators.joins import dimension_join
-from tessera.operators.keys import dense_ids, first_per_key
+from tessera.operators.keys import dense_ids, first_per_key, materialize
 from tessera.operators.loads import (append, conform, insert_if_absent, overwrite_partitions,
                                      read_table)
 from tessera.plans.clinical.staging import (DROP_ORDER, admission_rows, diagnosis_rows, lab_rows,
@@ -348,6 +348,10 @@ def load_clinical(staging: Staging, target: str) -> DataFrame:
                                  schema_of["diagnosis_codes"])
     new_lookups = {n: conform(df, schema_of[n]) for n, df in new_lookups.items()}
     new_lookups["diagnosis_codes"] = new_codes
+    # New lab tests resolve their unit through lab_units, which this phase
+    # also appends to; writing the (small) new lookup rows out first keeps
+    # them from being recomputed against the grown table.
+    new_lookups = {n: materialize(df, f"new-{n}") for n, df in new_lookups.items()}
     _phase(spark, target, new_lookups, stored, "clinical lookups")
     numbered.unpersist()
 
