@@ -74,8 +74,11 @@ def dense_ids(
     """
     numbered = _with_position(sorted_partitions(df, [*group_by, *order_by]))
     if group_by:
+        from tessera.operators.joins import dimension_join
+
         starts = numbered.groupBy(*group_by).agg(F.min("_pos").alias("_start"))
-        numbered = numbered.join(starts, list(group_by)).withColumn(
+        numbered = dimension_join(numbered, starts, list(group_by), "inner",
+                                  salt_by=["_part", "_idx"]).withColumn(
             "_pos", F.col("_pos") - F.col("_start") + F.lit(1)
         )
     new_id = F.col("_pos") if offset is None else F.col("_pos") + offset

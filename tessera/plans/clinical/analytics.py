@@ -187,7 +187,7 @@ def overlapping_admissions(t: Tables, bucket_days: int = 7) -> DataFrame:
 
     last_start = adm.groupBy("patient_id").agg(F.max("admission_start").alias("_last"))
     cover_end = F.coalesce(F.least(F.col("admission_end"), F.col("_last")), F.col("_last"))
-    build = adm.join(last_start, "patient_id").select(
+    build = dimension_join(adm, last_start, ["patient_id"], "inner", salt_by=ADMISSION).select(
         "patient_id", F.col("admission_id").alias("id_a"),
         F.col("admission_start").alias("start_a"), F.col("admission_end").alias("end_a"),
         F.explode(F.sequence(bucket(F.col("admission_start")),

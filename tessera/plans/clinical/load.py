@@ -27,8 +27,8 @@ from tessera.functions.text import non_blank
 from tessera.operators import checks
 from tessera.operators.joins import dimension_join
 from tessera.operators.keys import dense_ids, first_per_key, materialize
-from tessera.operators.loads import (append, conform, insert_if_absent, overwrite_partitions,
-                                     read_table)
+from tessera.operators.reshape import even_out
+from tessera.operators.loads import append, conform, insert_if_absent, read_table
 from tessera.plans.clinical.staging import (DROP_ORDER, admission_rows, diagnosis_rows, lab_rows,
                                             patient_rows)
 
@@ -51,12 +51,14 @@ LOOKUP_COLUMNS = {
 LOOKUPS = list(LOOKUP_COLUMNS)
 
 QUARANTINE = T.StructType([
-    T.StructField("reason", T.StringType()),
-    T.StructField("PatientID", T.StringType()),
-    T.StructField("record", T.StringType()),
     T.StructField("stage_table", T.StringType()),
     T.StructField("src_file", T.StringType()),
+    T.StructField("record", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("PatientID", T.StringType()),
+    T.StructField("copies", T.LongType()),
 ])
+QUARANTINE_KEY = ["stage_table", "src_file", "record"]
 
 Staging = dict[str, DataFrame]
 Tables = dict[str, DataFrame]
@@ -67,29 +69,22 @@ def label_candidates(staging: Staging) -> DataFrame:
 
     ``unit`` is set only for lab tests: the smallest non-blank unit seen
     with the test name.  A test name never seen with a unit is no candidate.
+    Each staging table is scanned once: every row emits its labels, and one
+    aggregation per table reduces them (map-side first).
     """
-    parts = [
-        staging["stage_patients"].where(non_blank(col)).select(
-            F.lit(lookup).alias("lookup"), F.col(col).alias("label")
-        ).distinct()
+    patients = staging["stage_patients"].select(F.explode(F.array(*[
+        F.struct(F.lit(lookup).alias("lookup"), F.col(col).alias("label"),
+                 F.lit(None).cast("string").alias("unit"))
         for lookup, col in PATIENT_LABELS
-    ]
-    labs = staging["stage_labs"]
-    parts.append(
-        labs.where(non_blank("LabUnits")).select(
-            F.lit("lab_units").alias("lookup"), F.col("LabUnits").alias("label")
-        ).distinct()
-    )
-    tests = labs.where(non_blank("LabName") & non_blank("LabUnits")).groupBy("LabName").agg(
-        F.min("LabUnits").alias("unit")
-    )
-    stacked = reduce(
-        DataFrame.unionByName,
-        [p.withColumn("unit", F.lit(None).cast("string")) for p in parts]
-        + [tests.select(F.lit("lab_tests").alias("lookup"), F.col("LabName").alias("label"),
-                        "unit")],
-    )
-    return stacked
+    ])).alias("c")).select("c.*")
+    labs = staging["stage_labs"].where(non_blank("LabUnits")).select(F.explode(F.array(
+        F.struct(F.lit("lab_units").alias("lookup"), F.col("LabUnits").alias("label"),
+                 F.lit(None).cast("string").alias("unit")),
+        F.struct(F.lit("lab_tests").alias("lookup"), F.col("LabName").alias("label"),
+                 F.col("LabUnits").alias("unit")),
+    )).alias("c")).select("c.*")
+    return patients.unionByName(labs).where(non_blank("label")).groupBy("lookup", "label").agg(
+        F.min("unit").alias("unit"))
 
 
 def number_new_labels(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -101,6 +96,9 @@ def number_new_labels(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     new = candidates.join(stored.select("lookup", "label"), ["lookup", "label"], "left_anti")
     top = stored.groupBy("lookup").agg(F.max("id").alias("_max"))
     new = new.join(top, "lookup", "left").withColumn("_max", F.coalesce("_max", F.lit(0)))
+    # Labels are few but come from whole-table scans: write them once so the
+    # sort's sampling pass does not scan the staging tables again.
+    new = materialize(new, "new-labels")
     return dense_ids(new, ["label"], "id", group_by=["lookup"], id_type="int",
                      offset=F.col("_max")).drop("_max")
 
@@ -197,11 +195,11 @@ def lab_result_table(valid_labs: DataFrame) -> DataFrame:
 
 
 def rejected(rows: DataFrame, stage_table: str, columns: list[str]) -> DataFrame:
-    """Rejected staging rows in quarantine form."""
-    return rows.where(F.col("reason").isNotNull()).select(
-        "reason", "PatientID", F.to_json(F.struct(*columns)).alias("record"),
+    """Rejected staging rows in quarantine form: one row per distinct record, with its copies."""
+    return rows.where(F.col("reason").isNotNull()).groupBy(
         F.lit(stage_table).alias("stage_table"), "src_file",
-    )
+        F.to_json(F.struct(*columns)).alias("record"), "reason", "PatientID",
+    ).agg(F.count(F.lit(1)).alias("copies"))
 
 
 # --------------------------------------------------------------------------------------------
@@ -239,6 +237,7 @@ def classify_staging(staging: Staging) -> dict[str, DataFrame]:
     Only what decides a row's fate is derived: which patients and
     admissions load and which lab test names exist; no ids are assigned.
     """
+    staging = {name: even_out(df, name) for name, df in staging.items()}
     prows = patient_rows(staging["stage_patients"])
     known = prows.where(F.col("reason").isNull()).select("PatientID").distinct()
     arows = admission_rows(staging["stage_admissions"], known)
@@ -329,12 +328,13 @@ def load_clinical(staging: Staging, target: str) -> DataFrame:
     """Insert a batch of staging rows into the warehouse at ``target``.
 
     Phases: lookups, then patients and admissions, then diagnoses and lab
-    results; rejected staging rows go to ``target/quarantine`` partitioned by
-    staging table and drop file.  Returns ``(table_name, row_count)`` after
+    results; rejected staging rows go to ``target/quarantine`` (one row per
+    distinct rejected record, with its number of copies).  Returns ``(table_name, row_count)`` after
     the load.
     """
     spark = staging["stage_patients"].sparkSession
     schema_of = schemas.CLINICAL
+    staging = {name: even_out(df, name) for name, df in staging.items()}
 
     # Lookups.
     stored = read_clinical(spark, target)
@@ -393,7 +393,9 @@ def load_clinical(staging: Staging, target: str) -> DataFrame:
         rejected(drows, "stage_diagnoses", staging["stage_diagnoses"].columns),
         rejected(lrows, "stage_labs", staging["stage_labs"].columns),
     ])
-    overwrite_partitions(quarantine, f"{target}/quarantine", ["stage_table", "src_file"])
+    # Insert-if-absent on the record, so a rerun adds no reject twice.
+    append(insert_if_absent(quarantine, f"{target}/quarantine", QUARANTINE_KEY, QUARANTINE),
+           f"{target}/quarantine")
     return table_counts(spark, target)
 
 

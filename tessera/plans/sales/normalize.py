@@ -76,7 +76,9 @@ def dimension_rows(valid: DataFrame) -> DataFrame:
                     category=F.col("category")),
         ],
     )
-    return dense_ids(stacked, ["label"], "id", group_by=["tbl"])
+    # Written once: the sort samples its input, which would otherwise rerun
+    # the four aggregations.
+    return dense_ids(materialize(stacked, "dimension-labels"), ["label"], "id", group_by=["tbl"])
 
 
 def dimension_tables(dims: DataFrame) -> dict[str, DataFrame]:

@@ -55,7 +55,7 @@ def start_lab_results(labs: DataFrame, lab_tests: DataFrame, admissions: DataFra
                              ["batch_id"])
         bad = rejected(rows, "stage_labs", [c for c in batch.columns])
         overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_path,
-                             ["batch_id"])
+                             ["batch_id"])  # a replayed batch replaces its own rejects
         rows.unpersist()
 
     return _start(labs, handle, checkpoint_path, available_now)
