@@ -152,3 +152,17 @@ def test_invalid_lines_are_quarantined_with_first_reason(spark, tmp_path):
     )
     assert got == {2: "name_without_space", 4: "missing_field", 5: "bad_date",
                    6: "bad_quantity", 7: "bad_price"}
+
+
+def test_load_fails_before_writing_when_a_category_has_no_row(spark, tmp_path):
+    from tessera.operators.checks import IntegrityError
+    from tessera.plans.sales.warehouse import load_sales
+
+    # Made-up line whose second category has no description, so the
+    # ProductCategory table has no row for it and Product cannot resolve it.
+    lines = ["Ann Ash|1 A|X|Aland|North|P;Q|C;Lonely|D|1.00;2.00|1;1|20200105;20200106"]
+    write_extract(str(tmp_path), lines)
+    target = str(tmp_path / "warehouse")
+    with pytest.raises(IntegrityError, match="Product"):
+        load_sales(scan_positional_tsv(spark, str(tmp_path)), target)
+    assert not os.path.exists(os.path.join(target, "Region"))
