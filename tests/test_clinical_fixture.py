@@ -142,3 +142,26 @@ def test_named_tsv_reads_by_name(spark, tmp_path):
     got = stage_tsv(spark, str(path), "stage_admissions").collect()
     assert [tuple(r) for r in got] == [("P1", "01", T0, dt.datetime(2020, 1, 5, 10),
                                         "admissions_20200102.tsv")]
+
+
+def test_integrity_check_counts_injected_violations(spark, staging):
+    from tessera.plans.clinical.load import integrity_checks
+
+    t, _ = build_clinical(staging)
+    clean = {(r.table_name, r.check_name): r.violations for r in integrity_checks(t).collect()}
+    assert len(clean) == 38 and not any(clean.values())
+    # Made-up damage: a repeated patient, an admission of an unknown patient,
+    # a lab result with a NULL time and an unknown test.
+    bad = dict(t)
+    bad["patients"] = t["patients"].unionByName(t["patients"].where(F.col("patient_id") == "P1"))
+    bad["admissions"] = t["admissions"].unionByName(spark.createDataFrame(
+        [("PZ", 1, T0, None)], schemas.CLINICAL["admissions"]))
+    bad["admission_lab_results"] = t["admission_lab_results"].unionByName(spark.createDataFrame(
+        [("P1", 1, 99, 1.0, None)], schemas.CLINICAL["admission_lab_results"]))
+    got = {(r.table_name, r.check_name): r.violations for r in integrity_checks(bad).collect()}
+    assert {k: v for k, v in got.items() if v} == {
+        ("patients", "primary_key"): 2,
+        ("admissions", "fk_patient_id"): 1,
+        ("admission_lab_results", "not_null"): 1,
+        ("admission_lab_results", "fk_lab_test_id"): 1,
+    }
