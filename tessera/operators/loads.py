@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -75,3 +76,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def run_together(writes: dict[str, Callable[[], int]]) -> dict[str, int]:
+    """Submit independent writes at once and wait for all; returns their row counts.
+
+    Spark runs jobs from several threads side by side, so small writes
+    overlap their fixed per-job latency instead of queueing.
+    """
+    if not writes:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writes.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -27,8 +27,7 @@ from tessera.functions.text import non_blank
 from tessera.operators import checks
 from tessera.operators.joins import dimension_join
 from tessera.operators.keys import dense_ids, first_per_key, materialize
-from tessera.operators.reshape import even_out
-from tessera.operators.loads import append, conform, insert_if_absent, read_table
+from tessera.operators.loads import append, conform, insert_if_absent, read_table, run_together
 from tessera.plans.clinical.staging import (DROP_ORDER, admission_rows, diagnosis_rows, lab_rows,
                                             patient_rows)
 
@@ -194,6 +193,23 @@ def lab_result_table(valid_labs: DataFrame) -> DataFrame:
     )
 
 
+def _written_together(tables: Tables, schema_of: dict) -> Tables:
+    """Materialise several small tables in one write and split them again."""
+    columns = sorted({(f.name, f.dataType.simpleString()) for n in tables
+                      for f in schema_of[n].fields})
+    names = [c for c, _ in columns]
+    stacked = reduce(DataFrame.unionByName, [
+        df.select(F.lit(n).alias("_table"), *[
+            (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns])
+        for n, df in tables.items()
+    ])
+    if len(set(names)) != len(names):
+        raise ValueError("tables to stack disagree on a column type")
+    snap = materialize(stacked, "new-lookups")
+    return {n: snap.where(F.col("_table") == n).select(*schema_of[n].fieldNames())
+            for n in tables}
+
+
 def rejected(rows: DataFrame, stage_table: str, columns: list[str]) -> DataFrame:
     """Rejected staging rows in quarantine form: one row per distinct record, with its copies."""
     return rows.where(F.col("reason").isNotNull()).groupBy(
@@ -237,7 +253,6 @@ def classify_staging(staging: Staging) -> dict[str, DataFrame]:
     Only what decides a row's fate is derived: which patients and
     admissions load and which lab test names exist; no ids are assigned.
     """
-    staging = {name: even_out(df, name) for name, df in staging.items()}
     prows = patient_rows(staging["stage_patients"])
     known = prows.where(F.col("reason").isNull()).select("PatientID").distinct()
     arows = admission_rows(staging["stage_admissions"], known)
@@ -319,8 +334,9 @@ def _phase(spark: SparkSession, target: str, new_rows: Tables, stored: Tables, w
             parts.append(checks.foreign_key(new_rows[child], child, cols, after[parent], pcols,
                                             check))
     checks.require_clean(checks.report(parts), what)
-    for name, df in new_rows.items():
-        append(df, f"{target}/{name}")
+    run_together({name: (lambda df=df, name=name: append(df, f"{target}/{name}"))
+                  for name, df in new_rows.items()})
+    for df in new_rows.values():
         df.unpersist()
 
 
@@ -334,7 +350,6 @@ def load_clinical(staging: Staging, target: str) -> DataFrame:
     """
     spark = staging["stage_patients"].sparkSession
     schema_of = schemas.CLINICAL
-    staging = {name: even_out(df, name) for name, df in staging.items()}
 
     # Lookups.
     stored = read_clinical(spark, target)
@@ -350,8 +365,9 @@ def load_clinical(staging: Staging, target: str) -> DataFrame:
     new_lookups["diagnosis_codes"] = new_codes
     # New lab tests resolve their unit through lab_units, which this phase
     # also appends to; writing the (small) new lookup rows out first keeps
-    # them from being recomputed against the grown table.
-    new_lookups = {n: materialize(df, f"new-{n}") for n, df in new_lookups.items()}
+    # them from being recomputed against the grown table.  They are written
+    # together, stacked, in one job.
+    new_lookups = _written_together(new_lookups, schema_of)
     _phase(spark, target, new_lookups, stored, "clinical lookups")
     numbered.unpersist()
 

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tessera import schemas
 from tessera.operators import checks
-from tessera.operators.loads import conform, replace_table, table_exists
+from tessera.operators.loads import conform, replace_table, run_together, table_exists
 from tessera.plans.sales.normalize import build_sales_tables
 from tessera.session import warehouse_root
 from tessera.sources.tables import fingerprint, read_input, table_path
@@ -46,14 +46,15 @@ def load_sales(extract: DataFrame, target: str) -> DataFrame:
     tables, quarantine = build_sales_tables(extract)
     tables = {n: conform(df, schemas.SALES[n]).persist() for n, df in tables.items()}
     checks.require_clean(integrity_checks(tables), "sales load")
-    counts = []
-    for name in schemas.SALES_ORDER:
-        counts.append((name, replace_table(tables[name], f"{target}/{name}",
-                                           schemas.SALES[name])))
-    counts.append(("Quarantine", replace_table(quarantine, f"{target}/Quarantine", QUARANTINE)))
+    writes = {name: (lambda name=name: replace_table(tables[name], f"{target}/{name}",
+                                                      schemas.SALES[name]))
+              for name in schemas.SALES_ORDER}
+    writes["Quarantine"] = lambda: replace_table(quarantine, f"{target}/Quarantine", QUARANTINE)
+    counts = run_together(writes)
     for df in tables.values():
         df.unpersist()
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return spark.createDataFrame([(n, counts[n]) for n in writes],
+                                 "table_name string, row_count bigint")
 
 
 def read_sales(spark: SparkSession, target: str) -> dict[str, DataFrame]:
