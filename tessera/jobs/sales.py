@@ -163,3 +163,7 @@ def country_region_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_price_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.product_price_conflicts(read_input(spark, source_dir, "order_extract"))
+
+
+def extract_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.extract_file_summary(read_input(spark, source_dir, "order_extract"))

@@ -36,7 +36,10 @@ def sorted_partitions(df: DataFrame, order_by: Sequence[str | Column]) -> DataFr
     """Sort ``df`` globally and add ``_part`` (partition number) and ``_idx`` (position in it).
 
     Partitions are numbered in sort order, so ``(_part, _idx)`` is the rank
-    of a row.  The numbered rows are materialised.
+    of a row.  The numbered rows are materialised.  Callers sort on columns
+    that make rows unique (key, then position), so the sampled range bounds
+    can cut through a key that holds many rows and no partition is larger
+    than its share.
     """
     seq = F.monotonically_increasing_id()
     numbered = df.orderBy(*order_by).select(

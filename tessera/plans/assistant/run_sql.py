@@ -26,11 +26,17 @@ def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     """Run ``sql`` (Spark SQL) over ``tables`` registered as views.
 
     The text is screened first (one statement, a query, no writes); a
-    rejected text raises ``RejectedQueryError`` with the reason.  The result
-    is a lazy DataFrame; nothing is collected here.
+    rejected text raises ``RejectedQueryError`` with the reason.  The views
+    exist only while the query is analysed (a same-named temporary view of
+    the session is replaced and then dropped).  The result is a lazy
+    DataFrame; nothing is collected here.
     """
     verdict = spark.range(1).select(read_only_verdict(F.lit(sql)).alias("v")).first()["v"]
     if verdict is not None:
         raise RejectedQueryError(verdict)
-    register_views(tables, prefix)
-    return spark.sql(sql)
+    names = register_views(tables, prefix)
+    try:
+        return spark.sql(sql)
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)

@@ -51,3 +51,28 @@ def product_price_conflicts(extract: DataFrame) -> DataFrame:
         F.col("product").alias("ProductName"), "n_prices", "MinPrice", "MaxPrice",
         F.col("chosen.price").alias("ChosenPrice"),
     )
+
+
+def extract_file_summary(extract: DataFrame) -> DataFrame:
+    """Per extract file: lines, invalid lines, ordered items and the span of order dates.
+
+    Items are counted as normalisation counts them (names, quantities and
+    dates paired, stopping at the shortest list), over valid lines only.
+    """
+    parsed = parse_lines(extract)
+    valid = F.col("reason").isNull()
+    n_items = F.least(F.size("names"), F.size("quantities"), F.size("dates"))
+    dates = F.transform(F.slice("dates", 1, n_items), lambda d: F.to_date(d, "yyyyMMdd"))
+    per_line = parsed.select(
+        "src_file", "reason",
+        F.when(valid, n_items).otherwise(0).alias("items"),
+        F.when(valid, F.array_min(dates)).alias("lo"),
+        F.when(valid, F.array_max(dates)).alias("hi"),
+    )
+    return per_line.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("reason").alias("n_invalid"),
+        F.sum("items").cast("bigint").alias("n_order_items"),
+        F.min("lo").alias("first_order_date"),
+        F.max("hi").alias("last_order_date"),
+    )

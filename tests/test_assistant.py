@@ -89,6 +89,7 @@ def test_run_sql_runs_queries_and_refuses_commands(spark):
                                               "RegionID long, Region string")}
     out = run_sql(spark, "SELECT count(*) AS n FROM Region", tables)
     assert out.first()["n"] == 2
+    assert not spark.catalog.tableExists("Region")
+    assert out.where(F.col("n") == 2).count() == 1
     with pytest.raises(RejectedQueryError):
         run_sql(spark, "DROP VIEW Region", tables)
-    assert spark.table("Region").where(F.col("RegionID") == 1).count() == 1
