@@ -166,3 +166,29 @@ def test_load_fails_before_writing_when_a_category_has_no_row(spark, tmp_path):
     with pytest.raises(IntegrityError, match="Product"):
         load_sales(scan_positional_tsv(spark, str(tmp_path)), target)
     assert not os.path.exists(os.path.join(target, "Region"))
+
+
+def test_reload_and_resume_leave_the_same_tables(spark, tmp_path):
+    import shutil
+
+    from tessera.plans.sales.warehouse import load_sales, read_sales
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    write_extract(str(folder), LINES + ["Cleo|1 A|X|Aland|North|P|C|D|1.00|1|20200105"])
+    target = str(tmp_path / "warehouse")
+
+    def snapshot():
+        return {n: sorted(tuple(r) for r in df.collect())
+                for n, df in read_sales(spark, target).items()}
+
+    first = {r.table_name: r.row_count
+             for r in load_sales(scan_positional_tsv(spark, str(folder)), target).collect()}
+    assert first["Quarantine"] == 1 and first["OrderDetail"] == 7
+    before = snapshot()
+    load_sales(scan_positional_tsv(spark, str(folder)), target)
+    assert snapshot() == before
+    # A stop part-way leaves some tables missing; running again restores them.
+    shutil.rmtree(os.path.join(target, "OrderDetail"))
+    load_sales(scan_positional_tsv(spark, str(folder)), target)
+    assert snapshot() == before
