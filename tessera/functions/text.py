@@ -37,13 +37,8 @@ def collapse_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), WS_CLASS + "+", " ")
 
 
-def is_blank(c: Column | str) -> Column:
-    """NULL or the empty string; white space is not blank."""
-    c = _col(c)
-    return c.isNull() | (c == F.lit(""))
-
-
 def non_blank(c: Column | str) -> Column:
+    """Neither NULL nor the empty string; white space counts as a value."""
     c = _col(c)
     return c.isNotNull() & (c != F.lit(""))
 

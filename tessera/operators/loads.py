@@ -61,11 +61,9 @@ def insert_if_absent(
     )
 
 
-def append(df: DataFrame, path: str) -> int:
-    """Append rows to a table folder; returns the number appended."""
-    out, obs = counted(df)
-    out.write.mode("append").parquet(path)
-    return int(obs.get["rows"])
+def append(df: DataFrame, path: str) -> None:
+    """Append rows to a table folder."""
+    df.write.mode("append").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -19,19 +19,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def even_out(df: DataFrame, purpose: str) -> DataFrame:
-    """Like ``spread``, but keep the spread copy so later scans read it in parallel too.
-
-    Only a thinly split input (at most a few row groups, so small) is
-    copied; a large input is returned untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        from tessera.operators.keys import materialize
-        return materialize(df.repartition(cores), purpose)
-    return df
-
-
 def zip_explode(df: DataFrame, lists: dict[str, Column], pos_col: str = "item") -> DataFrame:
     """One row per item of several position-aligned lists, stopping at the shortest.
 
