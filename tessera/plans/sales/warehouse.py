@@ -12,11 +12,10 @@ from tessera.plans.sales.normalize import build_sales_tables
 from tessera.session import warehouse_root
 from tessera.sources.tables import fingerprint, read_input, table_path
 
-QUARANTINE = T.StructType([
-    T.StructField("src_file", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("reason", T.StringType()),
-])
+# Invalid lines keep all their fields, so they can be corrected and loaded again.
+QUARANTINE = T.StructType(
+    schemas.ORDER_EXTRACT.fields + [T.StructField("reason", T.StringType())]
+)
 _MANIFEST = "_manifest"
 
 
@@ -43,7 +42,8 @@ def load_sales(extract: DataFrame, target: str) -> DataFrame:
     written tables.
     """
     spark = extract.sparkSession
-    tables, quarantine = build_sales_tables(extract)
+    tables, invalid = build_sales_tables(extract)
+    quarantine = extract.join(invalid, ["src_file", "line_no"])
     tables = {n: conform(df, schemas.SALES[n]).persist() for n, df in tables.items()}
     checks.require_clean(integrity_checks(tables), "sales load")
     writes = {name: (lambda name=name: replace_table(tables[name], f"{target}/{name}",
