@@ -48,9 +48,14 @@ def start_lab_results(labs: DataFrame, lab_tests: DataFrame, admissions: DataFra
         spark = batch.sparkSession
         rows = lab_rows(batch, lab_tests, admissions).persist()
         stored = read_table(spark, results_path, RESULTS_BY_BATCH)
-        earlier = stored.where(F.col("batch_id") != F.lit(batch_id)).select(*LAB_KEY)
-        fresh = conform(lab_result_table(rows.where(F.col("reason").isNull())), RESULTS).join(
-            earlier, LAB_KEY, "left_anti")
+        candidates = conform(lab_result_table(rows.where(F.col("reason").isNull())), RESULTS)
+        # Only stored keys of the patients in this batch can collide; the
+        # (small) set of those patients filters the stored keys before the
+        # anti-join shuffles them.
+        touched = candidates.select("patient_id").distinct()
+        earlier = (stored.where(F.col("batch_id") != F.lit(batch_id)).select(*LAB_KEY)
+                   .join(touched, "patient_id", "left_semi"))
+        fresh = candidates.join(earlier, LAB_KEY, "left_anti")
         overwrite_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), results_path,
                              ["batch_id"])
         bad = rejected(rows, "stage_labs", [c for c in batch.columns])
