@@ -126,7 +126,7 @@ def test_incremental_load_keeps_stored_rows_and_ids(spark, staging, scratch_dir)
 def test_named_tsv_reports_missing_columns_sorted(spark, tmp_path):
     path = tmp_path / "patients_20200101.tsv"
     # Made-up file with a byte-order mark, CRLF line ends and an extra column.
-    path.write_text("﻿PatientID\tExtra\tPatientGender\r\nP9\tx\tMale\r\n", encoding="utf-8")
+    path.write_text("\ufeffPatientID\tExtra\tPatientGender\r\nP9\tx\tMale\r\n", encoding="utf-8")
     with pytest.raises(MissingColumnsError) as err:
         stage_tsv(spark, str(path), "stage_patients")
     msg = str(err.value)
@@ -137,7 +137,7 @@ def test_named_tsv_reads_by_name(spark, tmp_path):
     path = tmp_path / "admissions_20200102.tsv"
     # Made-up admissions file with reordered columns.
     path.write_text(
-        "﻿AdmissionEndDate\tAdmissionID\tPatientID\tAdmissionStartDate\r\n"
+        "\ufeffAdmissionEndDate\tAdmissionID\tPatientID\tAdmissionStartDate\r\n"
         "2020-01-05 10:00:00\t01\tP1\t2020-01-01 08:00:00\r\n", encoding="utf-8")
     got = stage_tsv(spark, str(path), "stage_admissions").collect()
     assert [tuple(r) for r in got] == [("P1", "01", T0, dt.datetime(2020, 1, 5, 10),
