@@ -99,7 +99,7 @@ def number_new_labels(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     # sort's sampling pass does not scan the staging tables again.
     new = materialize(new, "new-labels")
     return dense_ids(new, ["label"], "id", group_by=["lookup"], id_type="int",
-                     offset=F.col("_max")).drop("_max")
+                     offset=F.col("_max"), count_first=True).drop("_max")
 
 
 def stored_labels(lookups: Tables) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import non_blank
-from tessera.operators.keys import dense_ids
+from tessera.operators.keys import dense_ids, materialize
 from tessera.plans.clinical.load import PATIENT_LABELS
 from tessera.plans.clinical.staging import drop_date
 
@@ -43,6 +43,7 @@ def first_seen_labels(staging: dict[str, DataFrame]) -> DataFrame:
 
 def replayed_lookup_ids(staging: dict[str, DataFrame]) -> DataFrame:
     """``(lookup, label, id)`` after replaying every drop date in order."""
-    seen = first_seen_labels(staging)
-    numbered = dense_ids(seen, ["first_date", "label"], "id", group_by=["lookup"], id_type="int")
+    seen = materialize(first_seen_labels(staging), "first-seen-labels")
+    numbered = dense_ids(seen, ["first_date", "label"], "id", group_by=["lookup"], id_type="int",
+                         count_first=True)
     return numbered.select("lookup", "label", "id")

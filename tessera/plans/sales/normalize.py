@@ -78,7 +78,8 @@ def dimension_rows(valid: DataFrame) -> DataFrame:
     )
     # Written once: the sort samples its input, which would otherwise rerun
     # the four aggregations.
-    return dense_ids(materialize(stacked, "dimension-labels"), ["label"], "id", group_by=["tbl"])
+    return dense_ids(materialize(stacked, "dimension-labels"), ["label"], "id", group_by=["tbl"],
+                     count_first=True)
 
 
 def dimension_tables(dims: DataFrame) -> dict[str, DataFrame]:
