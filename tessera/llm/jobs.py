@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, packing, sharding
+from tessera.llm import bpe, language_id, license_scan, packing, quality, sharding, url_filter
 from tessera.sources.tables import table_path
 
 
@@ -43,3 +43,45 @@ def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = packing.pack(_table(spark, source_dir, "documents"), tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+#: Rules for addresses: what they block or allow, for a host with its subdomains and a path.
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
+
+def judge_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A verdict for every page's address.  The addresses that a rule decides are the labelled ones."""
+    pages = _table(spark, source_dir, "pages").select("page_id", "url")
+    host, path = url_filter.split_url(F.col("url"))
+    labelled = pages.select(host.alias("host"), path.alias("path")).select(
+        "host", "path", (url_filter.matching(URL_RULES, F.col("host"), F.col("path"), "verdict") == "block").alias("blocked"))
+    return url_filter.judge(pages, URL_RULES, url_filter.train(labelled)).drop("url")
+
+
+def scan_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences found in all documents."""
+    return license_scan.scan(_table(spark, source_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = language_id.train(docs.where(~held_out))
+    return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model, keep_text=False)
+
+
+def quality_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents people have called good."""
+    return _table(spark, source_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+
+
+def select_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance weight of every document, and whether it was drawn."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return quality.select_good(docs, quality_labels(spark, source_dir)).drop("text")
