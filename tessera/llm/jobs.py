@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, language_id, license_scan, packing, quality, sharding, url_filter
+from tessera.llm import bpe, cover_tree, language_id, lattice_hash, license_scan, order_minhash, packing, quality, sharding, url_filter
 from tessera.sources.tables import table_path
 
 
@@ -85,3 +85,22 @@ def select_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Importance weight of every document, and whether it was drawn."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return quality.select_good(docs, quality_labels(spark, source_dir)).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, and whether it is the one to keep."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    classes = order_minhash.near_duplicates(docs)
+    return docs.select("doc_id", order_minhash.text_digest().alias("copy")).join(classes, "copy").select(
+        "doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 highest inner products for every twentieth vector against all others."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", cover_tree.whole_numbers("embedding").alias("vector"))
+    return cover_tree.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and components of vectors of one label with a cosine of 0.93 or more."""
+    return lattice_hash.near_duplicates(_table(spark, source_dir, "embeddings"))
