@@ -1,9 +1,9 @@
 """Streaming jobs on a folder of input tables: each takes ``(spark, source_dir)``.
 
 Each runs its stream over the files present (``availableNow``), with sink
-and checkpoint folders kept under the warehouse root and keyed by the
-input's digest, then returns the sink's table.  Running a job again
-resumes from its checkpoint.
+and checkpoint folders kept under the warehouse root, then returns the sink's
+table.  The setting ``tessera.streams.name`` names a feed whose checkpoint and results stay as
+new files arrive; without it, each state of the input has its own.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from tessera.streaming.labs import (read_hourly_lab_counts, read_lab_results, st
                                     start_lab_results)
 from tessera.streaming.sources import stream_table
 
+NAME_CONF = "tessera.streams.name"
+
 
 def _home(spark: SparkSession, source_dir: str, table: str, job: str) -> str:
-    digest = fingerprint(spark, [table_path(source_dir, table)])
-    return f"{warehouse_root(spark)}/streams-{digest}/{job}"
+    feed = spark.conf.get(NAME_CONF, None) or fingerprint(spark, [table_path(source_dir, table)])
+    return f"{warehouse_root(spark)}/streams-{feed}/{job}"
 
 
 def stream_extract_validate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,5 +51,3 @@ def stream_hourly_lab_counts(spark: SparkSession, source_dir: str) -> DataFrame:
                                     f"{home}/counts", f"{home}/_checkpoint", available_now=True)
     query.awaitTermination()
     return read_hourly_lab_counts(spark, f"{home}/counts")
-
-

@@ -63,13 +63,16 @@ def foreign_key(
     parent_columns: Sequence[str],
     check: str,
 ) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent row."""
+    """Child rows whose non-NULL reference has no parent row.
+
+    The child is counted by key before it meets the parent, so a key with many rows is one row in the join.
+    """
     renamed = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_columns, columns)])
-    orphans = child.select(*columns).dropna(subset=list(columns)).join(
-        renamed, list(columns), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("v")).select(
+    keys = child.dropna(subset=list(columns)).groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    orphans = keys.join(renamed, list(columns), "left_anti")
+    return orphans.agg(F.sum("n").alias("v")).select(
         F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-        F.col("v").cast("bigint").alias("violations"))
+        F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def report(checks: Iterable[DataFrame]) -> DataFrame:

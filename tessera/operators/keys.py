@@ -61,10 +61,6 @@ def _with_position(numbered: DataFrame) -> DataFrame:
     ).drop("_off")
 
 
-SINGLE_TASK_ROWS_CONF = "tessera.numbering.singleTaskRows"
-DEFAULT_SINGLE_TASK_ROWS = 200_000
-
-
 def dense_ids(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -72,29 +68,13 @@ def dense_ids(
     group_by: Sequence[str] = (),
     id_type: str = "bigint",
     offset: Column | None = None,
-    count_first: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows 1..n in ``order_by`` order, restarting per ``group_by``.
 
     ``order_by`` should make rows unique (within a group) for ids to be
     reproducible.  ``offset`` (a column, e.g. a stored maximum) is added to
     every id, so new rows can be numbered after existing ones.
-
-    With ``count_first`` (for an input that is cheap to count, such as a
-    written table) the rows are counted first; when there are at most
-    ``tessera.numbering.singleTaskRows`` of them, a plain ordered window
-    numbers them in one pass.  Otherwise, and always without
-    ``count_first``, the distributed numbering runs.
     """
-    if count_first:
-        limit = int(df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF,
-                                             str(DEFAULT_SINGLE_TASK_ROWS)))
-        if df.count() <= limit:
-            w = (Window.partitionBy(*group_by) if group_by else Window).orderBy(*order_by)
-            new_id = F.row_number().over(w)
-            if offset is not None:
-                new_id = new_id + offset
-            return df.withColumn(id_col, new_id.cast(id_type))
     numbered = _with_position(sorted_partitions(df, [*group_by, *order_by]))
     if group_by:
         from tessera.operators.joins import dimension_join

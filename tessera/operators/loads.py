@@ -24,14 +24,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         return spark.createDataFrame([], schema)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     """``df`` with a row count observed while the next action runs (no extra job)."""
     obs = Observation()
@@ -46,26 +38,19 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType) -> int:
 
 
 def insert_if_absent(
-    incoming: DataFrame, path: str, key: Sequence[str], schema: T.StructType
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], schema: T.StructType
 ) -> DataFrame:
-    """Rows of ``incoming`` whose key is not stored at ``path`` yet.
+    """Rows of ``incoming`` whose key is not in ``stored`` yet.
 
     ``incoming`` must already hold one row per key.  Stored rows always win;
     running the same insert again finds nothing new, which makes a retried
     or resumed load safe.
     """
-    spark = incoming.sparkSession
-    stored = read_table(spark, path, schema).select(*key)
-    return conform(incoming, schema).join(stored, list(key), "left_anti").select(
+    return conform(incoming, schema).join(stored.select(*key), list(key), "left_anti").select(
         *[f.name for f in schema.fields]
     )
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append rows to a table folder."""
-    df.write.mode("append").parquet(path)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; others stay."""
     (

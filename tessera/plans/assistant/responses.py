@@ -19,14 +19,10 @@ from tessera.functions.text import WS_CLASS, collapse_ws, strip_ws
 # space, and (?m) anchors ^ and $ at every line.
 FENCE_PATTERN = r"(?dm)^```(?iu:sql)" + WS_CLASS + r"*|" + WS_CLASS + r"*```$"
 
-# Statements that change data or the catalog; any of these words outside
-# literals and comments disqualifies an answer.
-WRITE_KEYWORDS = [
-    "ALTER", "ANALYZE", "CACHE", "CALL", "CLEAR", "COMMENT", "COMMIT", "COPY", "CREATE",
-    "DELETE", "DROP", "EXEC", "EXECUTE", "GRANT", "INSERT", "INTO", "LOAD", "LOCK", "MERGE",
-    "MSCK", "REFRESH", "REINDEX", "RENAME", "REPAIR", "REPLACE", "RESET", "REVOKE", "ROLLBACK",
-    "SET", "TRUNCATE", "UNCACHE", "UPDATE", "UPSERT", "USE", "VACUUM",
-]
+# How statements that begin like a query go on to write; single words are left alone, as they
+# may name a function or a column.
+WRITES = (r"(?i)\b(?:INSERT\s+(?:INTO|OVERWRITE|TABLE)|INTO|DELETE\s+FROM|MERGE\s+INTO"
+          r"|UPDATE\s+[\w.]+(?:\s+(?:AS\s+)?\w+)?\s+SET)\b")
 # First words that start a query.
 QUERY_STARTS = ["SELECT", "WITH", "VALUES", "TABLE", "FROM"]
 
@@ -62,11 +58,11 @@ def _code_only(sql: Column) -> Column:
     One left-to-right pass, so a comment marker inside a string (or a quote
     inside a comment) is read as the lexer would.
     """
-    quoted = r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|`(?:[^`]|``)*`"
+    quoted = r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`(?:[^`]|``)*`"""
     # Comments go (strings are matched first and put back as they were) ...
     no_comments = F.regexp_replace(sql, r"(?s)(" + quoted + r")|--[^\n]*|/\*.*?\*/", "$1")
     # ... then literals and quoted names become a neutral token.
-    return F.regexp_replace(no_comments, quoted, " _ ")
+    return F.regexp_replace(no_comments, "(?s)" + quoted, " _ ")
 
 
 def read_only_verdict(sql: Column) -> Column:
@@ -74,7 +70,7 @@ def read_only_verdict(sql: Column) -> Column:
 
     Reasons: ``no_sql`` (no answer), ``empty``, ``multiple_statements``,
     ``not_a_query`` (does not start with SELECT, WITH, VALUES, TABLE or
-    FROM), ``writes`` (names a statement that changes data or the catalog).
+    FROM), ``writes`` (goes on to change data).
     This is a screen against accidents, not a sandbox: the engine parses
     the query again before it runs.
     """
@@ -82,13 +78,12 @@ def read_only_verdict(sql: Column) -> Column:
     body = F.regexp_replace(code, r";[\s;]*\z", "")
     body = strip_ws(body)
     first = F.upper(F.regexp_extract(body, r"^[(\s]*([A-Za-z]+)", 1))
-    writes = r"(?i)\b(" + "|".join(WRITE_KEYWORDS) + r")\b"
     return (
         F.when(sql.isNull(), "no_sql")
         .when(body == "", "empty")
         .when(body.contains(";"), "multiple_statements")
         .when(~first.isin(*QUERY_STARTS), "not_a_query")
-        .when(body.rlike(writes), "writes")
+        .when(body.rlike(WRITES), "writes")
     )
 
 

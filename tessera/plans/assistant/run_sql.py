@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
             prefix: str = "") -> DataFrame:
     """Run ``sql`` (Spark SQL) over ``tables`` registered as views.
 
-    The text is screened first (one statement, a query, no writes); a
-    rejected text raises ``RejectedQueryError`` with the reason.  The views
+    The text is screened first, and Spark itself must accept it as a query to describe, which no
+    statement that writes is; a rejected text raises ``RejectedQueryError`` with the reason.  The views
     exist only while the query is analysed (a same-named temporary view of
     the session is replaced and then dropped).  The result is a lazy
     DataFrame; nothing is collected here.
@@ -36,6 +37,10 @@ def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
         raise RejectedQueryError(verdict)
     names = register_views(tables, prefix)
     try:
+        try:
+            spark.sql(f"DESCRIBE QUERY {sql}")
+        except ParseException as error:
+            raise RejectedQueryError("not_a_query") from error
         return spark.sql(sql)
     finally:
         for name in names:

@@ -41,7 +41,7 @@ def length_of_stay(t: Tables) -> DataFrame:
 def patient_age(t: Tables, as_of: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Each patient's age in completed years at ``as_of``."""
     return t["patients"].select(
-        "patient_id", completed_years(F.col("patient_dob"), F.lit(as_of).cast("timestamp_ntz"))
+        "patient_id", completed_years(F.col("patient_dob"), F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
         .alias("age")
     )
 

@@ -27,7 +27,8 @@ from tessera.functions.text import non_blank
 from tessera.operators import checks
 from tessera.operators.joins import dimension_join
 from tessera.operators.keys import dense_ids, first_per_key, materialize
-from tessera.operators.loads import append, conform, insert_if_absent, read_table, run_together
+from tessera.operators.loads import conform, insert_if_absent, replace_table, run_together
+from tessera.operators.publish import PublishConflict, new_folder, publish, published
 from tessera.plans.clinical.staging import (DROP_ORDER, admission_rows, diagnosis_rows, lab_rows,
                                             patient_rows)
 
@@ -305,24 +306,44 @@ def integrity_checks(tables: Tables) -> DataFrame:
 # Incremental load into a warehouse folder
 
 
-def read_clinical(spark: SparkSession, target: str) -> Tables:
-    return {name: read_table(spark, f"{target}/{name}", schemas.CLINICAL[name])
-            for name in schemas.CLINICAL_ORDER}
+def _stored(spark: SparkSession, folders: list[str]) -> Tables:
+    """The tables that the published folders hold together, and the quarantine."""
+    schema_of = schemas.CLINICAL | {"quarantine": QUARANTINE}
+    out = {}
+    for name in [*schemas.CLINICAL_ORDER, "quarantine"]:
+        schema = schema_of[name]
+        out[name] = (spark.read.schema(schema).parquet(*(f"{f}/{name}" for f in folders)) if folders
+                     else spark.createDataFrame([], schema))
+    return out
+
+
+def read_clinical(spark: SparkSession, home: str) -> Tables:
+    """The eleven published tables."""
+    tables = _stored(spark, published(spark, home)[1])
+    return {name: tables[name] for name in schemas.CLINICAL_ORDER}
+
 
+def read_quarantine(spark: SparkSession, home: str) -> DataFrame:
+    """The published rejected staging rows."""
+    return _stored(spark, published(spark, home)[1])["quarantine"]
 
-def _phase(spark: SparkSession, target: str, new_rows: Tables, stored: Tables, what: str) -> None:
-    """Check the rows about to be inserted, then append them.
 
-    The checks cover the inserted rows: required columns, keys unique among
+def _phase(new_rows: Tables, stored: Tables, folder: str, what: str) -> Tables:
+    """Write new rows into the load's folder, check them there, and return the tables with them.
+
+    The checks cover the written rows: required columns, keys unique among
     them (stored keys were excluded already), and references resolved
-    against the parent tables as they will stand after this phase.
+    against the parent tables as they will stand after this load.
     """
-    new_rows = {n: df.persist() for n, df in new_rows.items()}
-    after = dict(stored)
-    for n, df in new_rows.items():
-        after[n] = stored[n].unionByName(df)
-    parts = []
-    for name, df in new_rows.items():
+    run_together({name: (lambda df=df, name=name: replace_table(
+        df, f"{folder}/{name}", schemas.CLINICAL[name])) for name, df in new_rows.items()})
+    after, parts = dict(stored), []
+    written = {}
+    for name in new_rows:
+        schema = schemas.CLINICAL[name]
+        written[name] = stored[name].sparkSession.read.schema(schema).parquet(f"{folder}/{name}")
+        after[name] = stored[name].unionByName(written[name])
+    for name, df in written.items():
         required = [c for c in schemas.CLINICAL[name].fieldNames()
                     if c not in schemas.CLINICAL_NULLABLE.get(name, set())]
         parts.append(checks.key_checks(df, name, required, schemas.CLINICAL_KEYS[name]))
@@ -330,78 +351,78 @@ def _phase(spark: SparkSession, target: str, new_rows: Tables, stored: Tables, w
             parts.append(checks.unique(after[name], name, [schemas.CLINICAL_LABELS[name]],
                                        "unique_label"))
     for child, cols, parent, pcols, check in schemas.CLINICAL_FOREIGN_KEYS:
-        if child in new_rows:
-            parts.append(checks.foreign_key(new_rows[child], child, cols, after[parent], pcols,
+        if child in written:
+            parts.append(checks.foreign_key(written[child], child, cols, after[parent], pcols,
                                             check))
     checks.require_clean(checks.report(parts), what)
-    run_together({name: (lambda df=df, name=name: append(df, f"{target}/{name}"))
-                  for name, df in new_rows.items()})
-    for df in new_rows.values():
-        df.unpersist()
+    return after
 
 
-def load_clinical(staging: Staging, target: str) -> DataFrame:
-    """Insert a batch of staging rows into the warehouse at ``target``.
+def load_clinical(staging: Staging, home: str, attempts: int = 5) -> DataFrame:
+    """Insert a batch of staging rows into the warehouse ``home``: stored rows win and keep their ids.
 
-    Phases: lookups, then patients and admissions, then diagnoses and lab
-    results; rejected staging rows go to ``target/quarantine`` (one row per
-    distinct rejected record, with its number of copies).  Returns ``(table_name, row_count)`` after
-    the load.
+    The new rows are written to a folder of their own and published together at the end, so a stopped load
+    leaves nothing behind that a reader sees.  If another load was published meanwhile, this one starts again on top
+    of it; no key is ever stored twice.  Returns ``(table_name, row_count)`` after the load.
     """
     spark = staging["stage_patients"].sparkSession
+    for attempt in range(attempts):
+        version, folders = published(spark, home)
+        folder = new_folder(home)
+        _insert(staging, _stored(spark, folders), folder)
+        try:
+            publish(spark, home, folder, version)
+            break
+        except PublishConflict:
+            if attempt == attempts - 1:
+                raise
+    return table_counts(spark, home)
+
+
+def _insert(staging: Staging, stored: Tables, folder: str) -> None:
+    """Write the rows that ``stored`` lacks: lookups, then patients, admissions, and the facts.
+
+    Rejected staging rows go to ``quarantine`` (one row per distinct rejected record, with its number of copies).
+    """
     schema_of = schemas.CLINICAL
-
-    # Lookups.
-    stored = read_clinical(spark, target)
     numbered = number_new_labels(label_candidates(staging), stored_labels(stored)).persist()
     new_units = numbered.where(F.col("lookup") == "lab_units").select(
         F.col("id").alias("unit_id"), F.col("label").alias("unit_string"))
-    units_after = stored["lab_units"].unionByName(new_units)
-    new_lookups = lookup_tables(numbered, units_after)
-    new_codes = insert_if_absent(diagnosis_code_rows(staging["stage_diagnoses"]),
-                                 f"{target}/diagnosis_codes", ["diagnosis_code"],
-                                 schema_of["diagnosis_codes"])
+    new_lookups = lookup_tables(numbered, stored["lab_units"].unionByName(new_units))
     new_lookups = {n: conform(df, schema_of[n]) for n, df in new_lookups.items()}
-    new_lookups["diagnosis_codes"] = new_codes
-    # New lab tests resolve their unit through lab_units, which this phase
-    # also appends to; writing the (small) new lookup rows out first keeps
-    # them from being recomputed against the grown table.  They are written
-    # together, stacked, in one job.
-    new_lookups = _written_together(new_lookups, schema_of)
-    _phase(spark, target, new_lookups, stored, "clinical lookups")
+    new_lookups["diagnosis_codes"] = insert_if_absent(
+        diagnosis_code_rows(staging["stage_diagnoses"]), stored["diagnosis_codes"],
+        ["diagnosis_code"], schema_of["diagnosis_codes"])
+    # The (small) new lookup rows are written together, stacked, in one job.
+    stored = _phase(_written_together(new_lookups, schema_of), stored, folder, "clinical lookups")
     numbered.unpersist()
 
     # Patients, then admissions (which need the patients that now exist).
-    stored = read_clinical(spark, target)
     prows = patient_rows(staging["stage_patients"])
-    patients = insert_if_absent(
-        patient_table(prows.where(F.col("reason").isNull()), stored),
-        f"{target}/patients", ["patient_id"], schema_of["patients"])
-    _phase(spark, target, {"patients": patients}, stored, "clinical patients")
-    stored = read_clinical(spark, target)
+    patients = insert_if_absent(patient_table(prows.where(F.col("reason").isNull()), stored),
+                                stored["patients"], ["patient_id"], schema_of["patients"])
+    stored = _phase({"patients": patients}, stored, folder, "clinical patients")
     arows = admission_rows(staging["stage_admissions"],
                            stored["patients"].select(F.col("patient_id").alias("PatientID")))
     admissions = insert_if_absent(admission_table(arows.where(F.col("reason").isNull())),
-                                  f"{target}/admissions", ["patient_id", "admission_id"],
+                                  stored["admissions"], ["patient_id", "admission_id"],
                                   schema_of["admissions"])
-    _phase(spark, target, {"admissions": admissions}, stored, "clinical admissions")
+    stored = _phase({"admissions": admissions}, stored, folder, "clinical admissions")
 
-    # Facts.
-    stored = read_clinical(spark, target)
+    # Facts.  The lab rows, the largest table, are classified once and read twice.
     drows = diagnosis_rows(staging["stage_diagnoses"], stored["admissions"])
-    lrows = lab_rows(staging["stage_labs"], stored["lab_tests"], stored["admissions"])
+    lrows = materialize(lab_rows(staging["stage_labs"], stored["lab_tests"], stored["admissions"]), "lab-rows")
     facts = {
         "admission_primary_diagnoses": insert_if_absent(
             diagnosis_table(drows.where(F.col("reason").isNull())),
-            f"{target}/admission_primary_diagnoses", ["patient_id", "admission_id"],
+            stored["admission_primary_diagnoses"], ["patient_id", "admission_id"],
             schema_of["admission_primary_diagnoses"]),
         "admission_lab_results": insert_if_absent(
-            lab_result_table(lrows.where(F.col("reason").isNull())),
-            f"{target}/admission_lab_results",
+            lab_result_table(lrows.where(F.col("reason").isNull())), stored["admission_lab_results"],
             ["patient_id", "admission_id", "lab_test_id", "lab_datetime"],
             schema_of["admission_lab_results"]),
     }
-    _phase(spark, target, facts, stored, "clinical facts")
+    stored = _phase(facts, stored, folder, "clinical facts")
 
     quarantine = reduce(DataFrame.unionByName, [
         rejected(prows, "stage_patients", staging["stage_patients"].columns),
@@ -410,13 +431,12 @@ def load_clinical(staging: Staging, target: str) -> DataFrame:
         rejected(lrows, "stage_labs", staging["stage_labs"].columns),
     ])
     # Insert-if-absent on the record, so a rerun adds no reject twice.
-    append(insert_if_absent(quarantine, f"{target}/quarantine", QUARANTINE_KEY, QUARANTINE),
-           f"{target}/quarantine")
-    return table_counts(spark, target)
+    replace_table(insert_if_absent(quarantine, stored["quarantine"], QUARANTINE_KEY, QUARANTINE),
+                  f"{folder}/quarantine", QUARANTINE)
 
 
-def table_counts(spark: SparkSession, target: str) -> DataFrame:
-    tables = read_clinical(spark, target)
+def table_counts(spark: SparkSession, home: str) -> DataFrame:
+    tables = read_clinical(spark, home)
     return reduce(DataFrame.unionByName, [
         tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(n).alias("table_name"), "row_count")

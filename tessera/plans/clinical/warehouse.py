@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.loads import table_exists
+from tessera.operators.publish import published
 from tessera.plans.clinical.load import load_clinical, read_clinical
 from tessera.session import warehouse_root
 from tessera.sources.tables import fingerprint, read_input, table_path
 
 STAGE_TABLES = ["stage_patients", "stage_admissions", "stage_diagnoses", "stage_labs"]
-_MANIFEST = "_manifest"
+LOAD_VERSION = 2  # in the folder's name: tables written by older rules are not read
+NAME_CONF = "tessera.clinical.warehouse"
 
 
 def read_staging(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -19,28 +20,27 @@ def read_staging(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def clinical_target(spark: SparkSession, source_dir: str) -> str:
-    """Warehouse folder for ``source_dir``'s staging tables, keyed by their file digest."""
+    """Warehouse folder for the staging tables of ``source_dir``.
+
+    The setting ``tessera.clinical.warehouse`` names a warehouse that every load adds to.  Without it, each
+    state of the staging files has a warehouse of its own.
+    """
+    name = spark.conf.get(NAME_CONF, None)
+    if name:
+        return f"{warehouse_root(spark)}/clinical-{name}"
     digest = fingerprint(spark, [table_path(source_dir, n) for n in STAGE_TABLES])
-    return f"{warehouse_root(spark)}/clinical-{digest}"
+    return f"{warehouse_root(spark)}/clinical-{LOAD_VERSION}-{digest}"
 
 
 def run_clinical_load(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
-    """Load ``source_dir``'s staging tables into their warehouse folder (insert-if-absent)."""
+    """Load ``source_dir``'s staging tables into their warehouse (insert-if-absent)."""
     target = clinical_target(spark, source_dir)
-    counts = load_clinical(read_staging(spark, source_dir), target)
-    spark.createDataFrame([(target,)], "target string").write.mode("overwrite").parquet(
-        f"{target}/{_MANIFEST}"
-    )
-    return target, counts
+    return target, load_clinical(read_staging(spark, source_dir), target)
 
 
 def clinical_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The eleven clinical tables for ``source_dir``, loading them first if needed.
-
-    An interrupted earlier load is simply resumed: the load inserts only
-    absent keys.
-    """
+    """The eleven clinical tables for ``source_dir``, loading them first if nothing is published yet."""
     target = clinical_target(spark, source_dir)
-    if not table_exists(spark, f"{target}/{_MANIFEST}"):
-        target, _ = run_clinical_load(spark, source_dir)
+    if not published(spark, target)[1]:
+        run_clinical_load(spark, source_dir)
     return read_clinical(spark, target)

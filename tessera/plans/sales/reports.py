@@ -158,22 +158,25 @@ def top_country_per_region(t: Tables) -> DataFrame:
     )
 
 
-def quarterly_customer_sales(t: Tables) -> DataFrame:
-    """Sales per calendar year, quarter and customer id, rounded to whole units."""
+def _quarterly(t: Tables) -> DataFrame:
     lines = priced_lines(t)
     return (
         lines.groupBy(F.year("OrderDate").alias("Year"),
                       quarter_label(F.col("OrderDate")).alias("Quarter"), "CustomerID")
         .agg(money(F.sum("amount"), 0).alias("Total"))
         .select("Quarter", F.col("Year").cast("int").alias("Year"), "CustomerID", "Total")
-        .orderBy("Year", "Quarter", "CustomerID")
     )
 
 
+def quarterly_customer_sales(t: Tables) -> DataFrame:
+    """Sales per calendar year, quarter and customer id, rounded to whole units."""
+    return _quarterly(t).orderBy("Year", "Quarter", "CustomerID")
+
+
 def quarterly_top_customers(t: Tables, top: int = 5) -> DataFrame:
     """The ``top`` customers of each quarter by rounded total (ties: lower id first)."""
     w = Window.partitionBy("Year", "Quarter").orderBy(F.desc("Total"), "CustomerID")
-    ranked = quarterly_customer_sales(t).withColumn(
+    ranked = _quarterly(t).withColumn(
         "CustomerRank", F.row_number().over(w).cast("int")
     )
     return ranked.where(F.col("CustomerRank") <= top).orderBy("Year", "Quarter", "CustomerRank")

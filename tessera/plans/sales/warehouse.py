@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 
 from tessera import schemas
 from tessera.operators import checks
-from tessera.operators.loads import conform, replace_table, run_together, table_exists
+from tessera.operators.loads import replace_table, run_together
+from tessera.operators.publish import PublishConflict, new_folder, publish, published
 from tessera.plans.sales.normalize import build_sales_tables
 from tessera.session import warehouse_root
 from tessera.sources.tables import fingerprint, read_input, table_path
@@ -16,7 +17,9 @@ from tessera.sources.tables import fingerprint, read_input, table_path
 QUARANTINE = T.StructType(
     schemas.ORDER_EXTRACT.fields + [T.StructField("reason", T.StringType())]
 )
-_MANIFEST = "_manifest"
+# Part of the warehouse folder's name: a change of the load's rules gets a new number, so that no
+# report reads tables written by older rules.
+LOAD_VERSION = 2
 
 
 def integrity_checks(tables: dict[str, DataFrame]) -> DataFrame:
@@ -32,62 +35,63 @@ def integrity_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return checks.report(parts)
 
 
-def load_sales(extract: DataFrame, target: str) -> DataFrame:
-    """Normalise ``extract`` and write the six tables and ``Quarantine`` under ``target``.
+def load_sales(extract: DataFrame, home: str) -> DataFrame:
+    """Normalise ``extract`` and publish the six tables and ``Quarantine`` as the new version of ``home``.
 
-    Every table is checked (not-null, primary and foreign keys) before any
-    is written, then each is replaced in full.  The written tables depend
-    only on the extract, so a rerun, or a rerun after a stop part-way,
-    leaves the same tables.  Returns ``(table_name, row_count)`` of the
-    written tables.
+    The tables are written to a folder of their own, checked there (not-null, primary and
+    foreign keys) and then published together; a load that stops or fails leaves
+    the published tables as they were.  Returns ``(table_name, row_count)`` of the written tables.
     """
     spark = extract.sparkSession
+    folder = new_folder(home)
     tables, invalid = build_sales_tables(extract)
     quarantine = extract.join(invalid, ["src_file", "line_no"])
-    tables = {n: conform(df, schemas.SALES[n]).persist() for n, df in tables.items()}
-    checks.require_clean(integrity_checks(tables), "sales load")
-    writes = {name: (lambda name=name: replace_table(tables[name], f"{target}/{name}",
+    writes = {name: (lambda name=name: replace_table(tables[name], f"{folder}/{name}",
                                                       schemas.SALES[name]))
               for name in schemas.SALES_ORDER}
-    writes["Quarantine"] = lambda: replace_table(quarantine, f"{target}/Quarantine", QUARANTINE)
+    writes["Quarantine"] = lambda: replace_table(quarantine, f"{folder}/Quarantine", QUARANTINE)
     counts = run_together(writes)
-    for df in tables.values():
-        df.unpersist()
+    checks.require_clean(integrity_checks(_written(spark, folder)), "sales load")
+    while True:  # the tables depend on the extract alone, so another version published meanwhile may be replaced
+        try:
+            publish(spark, home, folder, published(spark, home)[0], full=True)
+            break
+        except PublishConflict:
+            continue
     return spark.createDataFrame([(n, counts[n]) for n in writes],
                                  "table_name string, row_count bigint")
 
 
-def read_sales(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The six written tables (and ``Quarantine``) as DataFrames."""
-    out = {n: spark.read.schema(schemas.SALES[n]).parquet(f"{target}/{n}")
+def _written(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    out = {n: spark.read.schema(schemas.SALES[n]).parquet(f"{folder}/{n}")
            for n in schemas.SALES_ORDER}
-    out["Quarantine"] = spark.read.schema(QUARANTINE).parquet(f"{target}/Quarantine")
+    out["Quarantine"] = spark.read.schema(QUARANTINE).parquet(f"{folder}/Quarantine")
     return out
 
 
+def read_sales(spark: SparkSession, home: str) -> dict[str, DataFrame]:
+    """The six published tables (and ``Quarantine``) as DataFrames."""
+    return _written(spark, published(spark, home)[1][-1])
+
+
 def sales_target(spark: SparkSession, source_dir: str) -> str:
     """Warehouse folder for the extract in ``source_dir``, keyed by the extract's file digest."""
     digest = fingerprint(spark, [table_path(source_dir, "order_extract")])
-    return f"{warehouse_root(spark)}/sales-{digest}"
+    return f"{warehouse_root(spark)}/sales-{LOAD_VERSION}-{digest}"
 
 
 def run_sales_load(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
     """Load the extract of ``source_dir`` into its warehouse folder; return the folder and counts."""
     target = sales_target(spark, source_dir)
-    counts = load_sales(read_input(spark, source_dir, "order_extract"), target)
-    spark.createDataFrame([(target,)], "target string").write.mode("overwrite").parquet(
-        f"{target}/{_MANIFEST}"
-    )
-    return target, counts
+    return target, load_sales(read_input(spark, source_dir, "order_extract"), target)
 
 
 def sales_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The sales tables built from ``source_dir``'s extract, loading them first if needed.
 
-    A finished load leaves a manifest; later calls on the same (unchanged)
-    extract read the written tables instead of normalising again.
+    Later calls on the same (unchanged) extract read the published tables instead of normalising again.
     """
     target = sales_target(spark, source_dir)
-    if not table_exists(spark, f"{target}/{_MANIFEST}"):
-        target, _ = run_sales_load(spark, source_dir)
+    if not published(spark, target)[1]:
+        run_sales_load(spark, source_dir)
     return read_sales(spark, target)

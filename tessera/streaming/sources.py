@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import schemas
+from tessera.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of input table ``name`` as they land in ``folder``.
+    """Stream the Parquet files of input table ``name`` as they land.
 
-    ``glob`` picks the files (default ``<name>.parquet``, for a folder that
-    holds one file per table; drop folders pass e.g. ``*.parquet``).  Files
-    are taken oldest first.
+    The table is ``<folder>/<name>.parquet``, a file or a folder of files.  With ``glob``, it is all
+    matching files directly in ``folder`` (e.g. ``*.parquet`` for a folder of drops).  Files are taken oldest first.
     """
-    reader = (
-        spark.readStream.schema(schemas.INPUTS[name])
-        .option("pathGlobFilter", glob or f"{name}.parquet")
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(schemas.INPUTS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if glob:
+        return reader.option("pathGlobFilter", glob).parquet(folder)
+    return reader.parquet(table_path(folder, name))

@@ -59,6 +59,8 @@ def test_read_only_screen(spark):
         8: None,
         9: "   ",
         10: "Here is the query: SELECT 1",
+        11: "SELECT replace(Region, 'a', 'b'), comment FROM Region",
+        13: r"WITH x AS (SELECT 'it\'s' AS s) INSERT INTO t SELECT * FROM x",
     }
     df = spark.createDataFrame([(k, T, "q", v) for k, v in texts.items()],
                                schemas.ASSISTANT_RESPONSES)
@@ -71,6 +73,7 @@ def test_read_only_screen(spark):
     assert got[6] == (True, None) and got[7] == (True, None)
     assert got[8] == (False, "no_sql") and got[9] == (False, "empty")
     assert got[10] == (False, "not_a_query")
+    assert got[11] == (True, None) and got[13] == (False, "writes")
 
 
 def test_question_frequency_normalises_case_and_spaces(spark):
@@ -93,3 +96,6 @@ def test_run_sql_runs_queries_and_refuses_commands(spark):
     assert out.where(F.col("n") == 2).count() == 1
     with pytest.raises(RejectedQueryError):
         run_sql(spark, "DROP VIEW Region", tables)
+    with pytest.raises(RejectedQueryError):
+        run_sql(spark, r"WITH x AS (SELECT 'it\'s' AS s) INSERT INTO Region SELECT 3, s FROM x", tables)
+    assert run_sql(spark, "SELECT replace(Region, 'S', 'M') AS r FROM Region WHERE RegionID = 1", tables).first()["r"] == "Mouth"

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import schemas
-from tessera.plans.clinical.load import build_clinical, load_clinical, read_clinical, stage_validation
+from tessera.plans.clinical.load import build_clinical, load_clinical, read_clinical, read_quarantine, stage_validation
 from tessera.sources.tsv import MissingColumnsError, stage_tsv
 
 T0 = dt.datetime(2020, 1, 1, 8, 0, 0)
@@ -119,7 +119,7 @@ def test_incremental_load_keeps_stored_rows_and_ids(spark, staging, scratch_dir)
     # A repeated load adds nothing.
     counts = {r.table_name: r.row_count for r in load_clinical(staging, target).collect()}
     assert counts == {n: after[n].count() for n in after}
-    assert rows(spark.read.parquet(f"{target}/quarantine").groupBy("stage_table").count(),
+    assert rows(read_quarantine(spark, target).groupBy("stage_table").count(),
                 "stage_table")
 
 

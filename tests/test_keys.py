@@ -64,12 +64,3 @@ def test_running_sum_matches_a_sorted_scan(spark):
         last = key[0]
         expect[key] = total
     assert got == expect
-
-
-def test_counted_small_input_numbers_like_the_distributed_path(spark):
-    df = _data(spark, n=500)
-    small = sorted(tuple(r) for r in dense_ids(df, ["t", "u"], "id", group_by=["k"],
-                                               offset=F.lit(7), count_first=True).collect())
-    big = sorted(tuple(r) for r in dense_ids(df, ["t", "u"], "id", group_by=["k"],
-                                             offset=F.lit(7)).collect())
-    assert small == big

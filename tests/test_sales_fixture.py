@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from tessera.operators.publish import published
 from tessera.plans.sales import reports
 from tessera.plans.sales.normalize import build_sales_tables, customer_keys
 from tessera.plans.sales.extract import validate_extract
@@ -165,12 +166,10 @@ def test_load_fails_before_writing_when_a_category_has_no_row(spark, tmp_path):
     target = str(tmp_path / "warehouse")
     with pytest.raises(IntegrityError, match="Product"):
         load_sales(scan_positional_tsv(spark, str(tmp_path)), target)
-    assert not os.path.exists(os.path.join(target, "Region"))
+    assert published(spark, target) == (0, [])
 
 
-def test_reload_and_resume_leave_the_same_tables(spark, tmp_path):
-    import shutil
-
+def test_reload_leaves_the_same_tables(spark, tmp_path):
     from tessera.plans.sales.warehouse import load_sales, read_sales
 
     folder = tmp_path / "in"
@@ -188,7 +187,6 @@ def test_reload_and_resume_leave_the_same_tables(spark, tmp_path):
     before = snapshot()
     load_sales(scan_positional_tsv(spark, str(folder)), target)
     assert snapshot() == before
-    # A stop part-way leaves some tables missing; running again restores them.
-    shutil.rmtree(os.path.join(target, "OrderDetail"))
-    load_sales(scan_positional_tsv(spark, str(folder)), target)
+    # A load that stopped part-way is a folder that nothing reads.
+    os.makedirs(os.path.join(target, "load-stopped", "OrderDetail"))
     assert snapshot() == before

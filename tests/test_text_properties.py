@@ -24,13 +24,32 @@ def _texts(alphabet, n=400, longest=12, seed=7):
             for _ in range(n)]
 
 
-def test_fence_removal_matches_python_regex(spark):
+def _without_fences(text):
+    """Scan from the left: drop opening fences with the white space after them, and closing ones with that before."""
+    kept, i = [], 0
+    while i < len(text):
+        if (i == 0 or text[i - 1] == "\n") and text[i:i + 6].lower() == "```sql":
+            i += 6
+            while i < len(text) and text[i].isspace():
+                i += 1
+            continue
+        end = i
+        while end < len(text) and text[end].isspace():
+            end += 1
+        if text.startswith("```", end) and text[end + 3:end + 4] in ("", "\n"):
+            i = end + 3
+            continue
+        kept.append(text[i])
+        i += 1
+    return "".join(kept).strip()
+
+
+def test_fence_removal_matches_a_plain_scanner(spark):
     texts = _texts(PIECES)
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = dict(df.select("i", extract_sql(F.col("t")).alias("s")).collect())
-    pattern = re.compile(r"^```sql\s*|\s*```$", re.IGNORECASE | re.MULTILINE)
     for i, t in enumerate(texts):
-        assert got[i] == pattern.sub("", t).strip(), repr(t)
+        assert got[i] == _without_fences(t), repr(t)
 
 
 def test_white_space_functions_match_python(spark):
