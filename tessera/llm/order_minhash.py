@@ -8,11 +8,11 @@ decides: the share of shingles that both texts have in the same order must be 0.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from bisect import bisect_left
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +45,8 @@ def shingles(texts: Sequence[str], width: int = WIDTH) -> tuple[np.ndarray, np.n
     # Label repeated shingles of a text with 1, 2, ... in text order.
     own = mix(hashes + owner.astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
     order = np.argsort(own, kind="stable")
-    same = np.r_[False, own[order[1:]] == own[order[:-1]]]
+    same = np.zeros(len(order), bool)
+    same[1:] = own[order[1:]] == own[order[:-1]]
     index = np.arange(len(order))
     occurrence = index - np.maximum.accumulate(np.where(same, 0, index))
     again = order[same]
