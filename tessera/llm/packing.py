@@ -91,8 +91,10 @@ def _runs(tokenized: DataFrame) -> tuple[DataFrame, int]:
     """
     total = tokenized.agg(F.sum("n")).first()[0] or 0
     runs = max(1, -(-total // _RUN_TOKENS))
-    bounds = tokenized.agg(F.percentile_approx("key", [i / runs for i in range(1, runs)], 20 * runs)
-                           ).first()[0] if runs > 1 else []
+    # Each key counts once for every thousand ids, so that runs hold about as many ids, not documents.
+    weighted = tokenized.select("key", F.explode(F.sequence(F.lit(0), F.floor(F.col("n") / 1000).cast("int"))))
+    bounds = weighted.agg(F.percentile_approx("key", [i / runs for i in range(1, runs)], 20 * runs)
+                          ).first()[0] if runs > 1 else []
     splits = [-float("inf"), *sorted(set(bounds or [])), float("inf")]
     numbered = (Bucketizer(splits=splits, inputCol="key", outputCol="run").transform(tokenized)
                 if len(splits) > 2 else tokenized.withColumn("run", F.lit(0.0)))
