@@ -1,6 +1,6 @@
 """Joins of a large fact table to a dimension.
 
-A dimension is broadcast only after its row count has been checked against
+A dimension is broadcast only after its size in bytes has been checked against
 a limit.  Beyond the limit the join shuffles; when the caller names columns
 to salt by, each fact row is sent to one of ``buckets`` sub-partitions of
 its key and the dimension rows are copied to all of them, so a key that
@@ -13,15 +13,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-BROADCAST_ROWS_CONF = "tessera.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES_CONF = "tessera.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 100_000_000
 SALT_BUCKETS_CONF = "tessera.join.saltBuckets"
 DEFAULT_SALT_BUCKETS = 32
 
 
 def broadcast_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    return int(df.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of all rows in memory: 16 a row and 8 a column, and what each text holds."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    row = F.lit(16 + 8 * len(df.columns))
+    for name in texts:
+        row = row + F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0))
+    return df.agg(F.sum(row.cast("long")).alias("bytes")).first()["bytes"] or 0
 
 
 def dimension_join(
@@ -34,10 +44,10 @@ def dimension_join(
     """Join ``fact`` to ``dim`` on equal columns ``on`` (``how`` is inner, left, left_semi or left_anti).
 
     ``dim`` should be materialised (a written table or a checkpoint): its
-    row count decides the strategy.
+    measured size decides the strategy.
     """
     on = list(on)
-    if dim.count() <= broadcast_limit(fact):
+    if measured_bytes(dim) <= broadcast_limit(fact):
         return fact.join(F.broadcast(dim), on, how)
     if not salt_by:
         return fact.join(dim, on, how)

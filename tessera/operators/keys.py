@@ -100,25 +100,22 @@ def neighbour_rows(
 ) -> DataFrame:
     """Add the ``columns`` of the previous (``step=1``) or next (``step=-1``) row of the same key.
 
-    Rows are ranked globally by ``key`` then ``order_by``; the neighbour is
-    found by joining on rank, which is unique, so a key holding a large share
-    of the rows is still spread evenly over tasks.  The first (or last) row
-    of a key gets NULLs.  Output columns are ``prefix + column``.
+    Rows are sorted once by ``key`` then ``order_by``.  A neighbour lies in the same partition of the
+    sorted rows, or is the edge row of the partition beside it; those edges (one row per partition) are
+    broadcast.  A key holding a large share of the rows is thus spread evenly over tasks.  The first (or
+    last) row of a key gets NULLs.  Output columns are ``prefix + column``.
     """
-    ranked = dense_ids(df, [*key, *order_by], "_rank")
-    shifted = ranked.select(
-        (F.col("_rank") + F.lit(step)).alias("_rank"),
-        *[F.col(k).alias(f"_nk_{k}") for k in key],
-        *[F.col(c).alias(f"_nv_{c}") for c in columns],
-    )
-    joined = ranked.join(shifted, "_rank", "left")
+    shift, edge = (F.lag, F.max_by) if step == 1 else (F.lead, F.min_by)
+    parts = sorted_partitions(df, [*key, *order_by])
+    row = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(key)], *[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)])
+    edges = parts.groupBy("_part").agg(edge(row, F.col("_idx")).alias("_edge")).select(
+        "_part", shift("_edge").over(Window.orderBy("_part")).alias("_edge"))
+    near = F.coalesce(shift(row).over(Window.partitionBy("_part").orderBy("_idx")), F.col("_edge"))
+    joined = parts.join(F.broadcast(edges), "_part").withColumn("_near", near)
     same = F.lit(True)
-    for k in key:
-        same = same & F.col(f"_nk_{k}").eqNullSafe(F.col(k))
-    return joined.select(
-        *[F.col(c) for c in ranked.columns if c != "_rank"],
-        *[F.when(same, F.col(f"_nv_{c}")).alias(prefix + c) for c in columns],
-    )
+    for i, k in enumerate(key):
+        same = same & F.col(f"_near.k{i}").eqNullSafe(F.col(k))
+    return joined.select(*df.columns, *[F.when(same, F.col(f"_near.v{i}")).alias(prefix + c) for i, c in enumerate(columns)])
 
 
 def running_sum(

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,17 +24,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         return spark.createDataFrame([], schema)
 
 
-def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """``df`` with a row count observed while the next action runs (no extra job)."""
-    obs = Observation()
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def replace_table(df: DataFrame, path: str, schema: T.StructType) -> int:
     """Full refresh: the folder is rewritten with exactly these rows; returns their count."""
-    out, obs = counted(conform(df, schema))
-    out.write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    conform(df, schema).write.mode("overwrite").parquet(path)
+    # The count comes from the written files' footers.
+    return df.sparkSession.read.schema(schema).parquet(path).count()
 
 
 def insert_if_absent(

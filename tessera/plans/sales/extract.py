@@ -45,7 +45,7 @@ def parse_lines(extract: DataFrame) -> DataFrame:
     """Split every extract line into lists and add ``reason`` (NULL for a valid line).
 
     The line's outer white space is removed first: leading white space of
-    the name and trailing white space of the dates.
+    the name and trailing white space of the dates.  ``line`` holds the fields of an invalid line as they came.
     """
     name = lstrip_ws("cust_name")
     dates_text = rstrip_ws("order_dates")
@@ -85,6 +85,7 @@ def parse_lines(extract: DataFrame) -> DataFrame:
         qtys.alias("quantities"),
         dates.alias("dates"),
         reason.alias("reason"),
+        F.when(reason.isNotNull(), F.struct(*schemas.ORDER_EXTRACT.fieldNames())).alias("line"),
     )
 
 
@@ -93,6 +94,11 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason")
 
 
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
+    """Invalid lines with all their fields and the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("line.*", "reason")
+
+
 def validate_extract(extract: DataFrame) -> DataFrame:
     """Invalid extract lines with the first reason each fails."""
     return invalid_lines(parse_lines(extract))

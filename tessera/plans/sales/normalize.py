@@ -32,7 +32,7 @@ from tessera.functions.text import after_first_word, first_word, full_name, stri
 from tessera.operators.joins import dimension_join
 from tessera.operators.keys import dense_ids, first_per_key, last_per_key, materialize
 from tessera.operators.reshape import spread, zip_explode
-from tessera.plans.sales.extract import LINE_ORDER, invalid_lines, parse_lines
+from tessera.plans.sales.extract import LINE_ORDER, parse_lines, quarantined_lines
 
 ITEM_ORDER = [*LINE_ORDER, "item"]
 
@@ -171,4 +171,4 @@ def build_sales_tables(extract: DataFrame) -> tuple[dict[str, DataFrame], DataFr
         "Product": dims["Product"],
         "OrderDetail": order_detail,
     }
-    return tables, invalid_lines(parsed)
+    return tables, quarantined_lines(parsed)

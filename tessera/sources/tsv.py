@@ -11,12 +11,15 @@ Two readers match the two ways extracts arrive:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera import schemas
 from tessera.functions.text import strip_ws
+from tessera.operators.joins import dimension_join
 from tessera.operators.keys import dense_ids
 
 
@@ -43,7 +46,8 @@ def scan_positional_tsv(spark: SparkSession, paths: str | Sequence[str]) -> Data
     numbered = dense_ids(raw, ["_block", "_row"], "line_no", group_by=["_path"])
     lines = numbered.withColumn("_line", strip_ws("value")).where(F.col("_line") != "")
     header = lines.groupBy("_path").agg(F.min("line_no").alias("_header"))
-    body = lines.join(header, "_path").where(F.col("line_no") != F.col("_header"))
+    body = dimension_join(lines, header, ["_path"], "inner", salt_by=["_block", "_row"]).where(
+        F.col("line_no") != F.col("_header"))
     fields = F.split(F.col("_line"), "\t", -1)
     return body.select(
         "src_file",
@@ -52,35 +56,69 @@ def scan_positional_tsv(spark: SparkSession, paths: str | Sequence[str]) -> Data
     )
 
 
-def require_columns(actual: Sequence[str], expected: Sequence[str], what: str) -> None:
-    """Fail when ``actual`` lacks any of ``expected``, naming them in sorted order."""
-    missing = sorted(set(expected) - set(actual))
-    if missing:
-        raise MissingColumnsError(f"{what} is missing columns: {', '.join(missing)}")
+def read_headers(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, list[str]]:
+    """The column names in the first line of each file, by file path.
 
+    Spark lists the files; of each only the first line is read.
+    """
+    jvm = spark._jvm
+    files = [r["path"] for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
+    headers = {}
+    for file in files:
+        path = jvm.org.apache.hadoop.fs.Path(file)
+        stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+        try:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+        finally:
+            stream.close()
+        headers[file] = [name.strip('"') for name in line.lstrip("\ufeff").split("\t")]
+    return headers
+
+
+def missing_columns(headers: dict[str, list[str]], columns: Sequence[str]) -> dict[str, list[str]]:
+    """The files that lack any of ``columns``, and which ones, in code-point order."""
+    lacking = {file: sorted(set(columns) - set(header)) for file, header in headers.items()}
+    return {file: missing for file, missing in lacking.items() if missing}
+
+
+def scan_named_tsv(spark: SparkSession, headers: dict[str, list[str]], columns: Sequence[str]) -> DataFrame:
+    """Read headed TSV files, each by its own header, and pick ``columns`` by name (extra columns are ignored).
+
+    ``headers`` comes from ``read_headers``.  Files with equal headers are read together.  UTF-8 with an optional
+    byte-order mark, CRLF or LF line ends; a quoted field may hold tabs, line breaks and doubled quotes, so a file
+    is read by one task.  Every column is read as text, and an empty one is NULL.
+    """
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file, header in headers.items():
+        alike.setdefault(tuple(header), []).append(file)
+    empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*columns, "src_file"]))
+    parts = []
+    for header, files in alike.items():
+        # Places name the columns, so that extra columns may have any name.
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+        rows = spark.read.csv(files, schema=schema, sep="\t", header=True, quote='"', escape='"', encoding="UTF-8", multiLine=True)
+        parts.append(rows.select(*[F.col(f"c{header.index(c)}").alias(c) for c in columns],
+                                 F.col("_metadata.file_name").alias("src_file")))
+    return reduce(DataFrame.unionByName, parts, empty)
 
-def scan_named_tsv(
-    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Read headed TSV files and pick ``columns`` by name (extra columns are ignored).
 
-    UTF-8 with an optional byte-order mark, CRLF or LF line ends, doubled
-    quotes inside quoted fields.  Every column is read as text.
-    """
-    df = spark.read.csv(paths, sep="\t", header=True, escape='"', inferSchema=False,
-                        encoding="UTF-8")
-    df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
-    require_columns(df.columns, columns, f"{paths}")
-    return df.select(*columns, F.col("_metadata.file_name").alias("src_file"))
+def typed(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of text as rows of staging table ``table``; an unparseable timestamp fails the load."""
+    return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schemas.INPUTS[table].fields])
+
+
+def staged_columns(table: str) -> list[str]:
+    """The columns that a drop file of staging table ``table`` must have."""
+    return [name for name in schemas.INPUTS[table].fieldNames() if name != "src_file"]
 
 
 def stage_tsv(spark: SparkSession, paths: str | Sequence[str], table: str) -> DataFrame:
     """Read clinical drop files into the rows of staging table ``table``.
 
-    Timestamp columns are parsed (an unparseable one fails the load);
-    ``src_file`` is the name of the drop file each row came from.
+    A file that lacks a column stops the step, naming it.  ``src_file`` is the name of the drop file each row came from.
     """
-    schema = schemas.INPUTS[table]
-    columns = [f.name for f in schema.fields if f.name != "src_file"]
-    df = scan_named_tsv(spark, paths, columns)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    headers = read_headers(spark, paths)
+    missing = missing_columns(headers, staged_columns(table))
+    if missing:
+        raise MissingColumnsError("; ".join(f"{file} is missing columns: {', '.join(names)}" for file, names in missing.items()))
+    return typed(scan_named_tsv(spark, headers, staged_columns(table)), table)

@@ -64,3 +64,11 @@ def test_running_sum_matches_a_sorted_scan(spark):
         last = key[0]
         expect[key] = total
     assert got == expect
+
+
+def test_next_rows_match_a_sorted_scan(spark):
+    df = _data(spark)
+    got = {(r.k, r.t, r.u): r.next_u
+           for r in neighbour_rows(df, ["k"], ["t", "u"], ["u"], "next_", step=-1).collect()}
+    rows = sorted(got)
+    assert got == {key: after[2] if after and after[0] == key[0] else None for key, after in zip(rows, [*rows[1:], None])}

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tessera.jobs import clinical, sales
 from tessera.sources.staging import stage_clinical, stage_extract
+from tessera.sources.tsv import MissingColumnsError, stage_tsv
 
 # Made-up drop files: a header, CRLF line ends and a byte-order mark.
 PATIENTS = ("\ufeffPatientID\tPatientGender\tPatientDateOfBirth\tPatientRace\t"
@@ -49,3 +52,18 @@ def test_raw_drops_to_warehouse(spark, scratch_dir):
     loaded = {r.table_name: r.row_count for r in clinical.clinical_load(spark, source).collect()}
     assert loaded["patients"] == 2 and loaded["admission_lab_results"] == 2
     assert [tuple(r) for r in sales.region_totals(spark, source).collect()] == [("South", 6.0)]
+
+
+def test_each_file_is_read_by_its_own_header(spark, scratch_dir):
+    # Made-up drop files with columns in different order; one value holds a tab, a quote and a line break.
+    first = _write(scratch_dir, "diagnoses_20200101.tsv",
+                   "PatientID\tAdmissionID\tPrimaryDiagnosisCode\tPrimaryDiagnosisDescription\nP1\t1\tA01\t\"a\tb \"\"c\"\"\nd\"\n")
+    second = _write(scratch_dir, "diagnoses_20200102.tsv",
+                    "Note\tPrimaryDiagnosisDescription\tPrimaryDiagnosisCode\tAdmissionID\tPatientID\nx\t Second \tB02\t2\tP2\n")
+    got = sorted(tuple(r) for r in stage_tsv(spark, [first, second], "stage_diagnoses").collect())
+    assert got == [("P1", "1", "A01", 'a\tb "c"\nd', "diagnoses_20200101.tsv"),
+                   ("P2", "2", "B02", " Second ", "diagnoses_20200102.tsv")]
+    # Made-up third file without two of the columns: it is named, and nothing is read.
+    third = _write(scratch_dir, "diagnoses_20200103.tsv", "PatientID\tPrimaryDiagnosisCode\nP3\tC03\n")
+    with pytest.raises(MissingColumnsError, match="20200103.tsv is missing columns: AdmissionID, PrimaryDiagnosisDescription"):
+        stage_tsv(spark, [first, second, third], "stage_diagnoses")
