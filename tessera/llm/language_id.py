@@ -77,18 +77,19 @@ class Model:
 
 
 def train(docs: DataFrame, per_language: int = 800) -> Model | None:
-    """Fit a model to ``text`` and ``lang`` of about ``per_language`` documents of each language.
+    """Fit a model to ``text`` and ``lang`` of about ``per_language`` different texts of each language.
 
-    Rows are taken by the hash of their text.  Rows without a language or without letters are left out;
-    returns None if none remain.  Only their n-gram marks (1 KB each) reach the driver.
+    Texts are taken by their hash, and copies of one count once, however many there are.  Rows without a language or
+    without letters are left out; returns None if none remain.  Only their n-gram marks (1 KB each) reach the driver.
     """
-    docs = docs.where("lang is not null and text is not null").select("text", F.col("lang").cast("string").alias("lang"))
-    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    docs = docs.where("lang is not null and text is not null").select(
+        "text", F.col("lang").cast("string").alias("lang"), F.xxhash64("text").alias("hash"))
+    counts = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not counts:
         return None
     share = F.element_at(F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n)))),
                          F.col("lang"))
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = docs.where(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["lang", "hash"]).select("text", "lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,6 +101,7 @@ def train(docs: DataFrame, per_language: int = 800) -> Model | None:
 
     rows = [r for r in sample.mapInArrow(run, "marks binary, lang string").limit(2 * per_language * len(counts)).collect()
             if any(r["marks"])]
+    rows.sort(key=lambda r: (r["lang"], bytes(r["marks"])))  # the same sample gives the same model
     if not rows:
         return None
     marks = np.unpackbits(np.frombuffer(b"".join(bytes(r["marks"]) for r in rows), np.uint8).reshape(len(rows), -1), axis=1)

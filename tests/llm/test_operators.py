@@ -190,3 +190,15 @@ def test_good_documents_are_drawn(spark):
     share = {r.good: r.s for r in rows.groupBy("good").agg(F.avg(F.col("selected").cast("int")).alias("s")).collect()}
     assert share[True] > 0.995 and share[False] < 0.05
     assert all(r.selected for r in quality.select_good(table(spark, [None, "", "a b"]), labels.limit(0)).collect())
+
+
+def test_many_copies_do_not_crowd_out_other_languages(spark):
+    # Made-up sentences; one of them makes up nearly all rows.
+    texts = {"en": "the river was high and number {} of the boats went home",
+             "de": "der Fluss war hoch und Boot Nummer {} fuhr nach Hause",
+             "fr": "le fleuve montait et le bateau {} rentrait chez lui"}
+    rows = [(text.format(chr(97 + i) * 3), lang) for lang, text in texts.items() for i in range(20)]
+    docs = spark.createDataFrame(rows + [rows[0]] * 3000, "text string, lang string")
+    model = language_id.train(docs, per_language=20)
+    assert model.languages == ["de", "en", "fr"]
+    assert model.predict(language_id.presence([t.format("x") for t in texts.values()]))[0] == ["en", "de", "fr"]
