@@ -6,9 +6,11 @@ Table and analytics jobs read the clinical warehouse built from
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.clinical import analytics
+from tessera.plans.clinical import analytics, readmission
 from tessera.plans.clinical.load import integrity_checks, stage_validation
 from tessera.plans.clinical.replay import replayed_lookup_ids
 from tessera.plans.clinical.warehouse import clinical_warehouse, read_staging, run_clinical_load
@@ -146,3 +148,20 @@ def approx_distinct_patients_per_test(spark: SparkSession, source_dir: str) -> D
 
 def lab_unit_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.lab_unit_conflicts(read_input(spark, source_dir, "stage_labs"))
+
+
+def lab_results_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.lab_results_by_unit(read_input(spark, source_dir, "stage_labs"), _tables(spark, source_dir))
+
+
+def lab_value_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.lab_value_corrections(read_input(spark, source_dir, "stage_labs"), _tables(spark, source_dir))
+
+
+def patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.patient_history(read_input(spark, source_dir, "stage_patients"))
+
+
+def readmission_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk of a return within 30 days for every discharge from 2023 on, learned from earlier ones."""
+    return readmission.readmission_risk(_tables(spark, source_dir), dt.datetime(2023, 1, 1))

@@ -167,3 +167,7 @@ def product_price_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.extract_file_summary(read_input(spark, source_dir, "order_extract"))
+
+
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_master(read_input(spark, source_dir, "order_extract"), _tables(spark, source_dir))

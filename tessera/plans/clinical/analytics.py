@@ -4,8 +4,8 @@ Each function takes the dict of warehouse tables and returns a lazy
 DataFrame.  A stay's length in days is (end - start) in microseconds
 divided by 86,400,000,000.  Per-patient and per-admission work is written
 so that one patient holding a large share of the rows does not end up in
-one task: aggregates reduce map-side, neighbours are found by joining on a
-global rank, and interval overlaps are matched inside time buckets.
+one task: aggregates reduce map-side, neighbours are found in globally sorted
+partitions, and interval overlaps are matched inside time buckets.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import (completed_years, days_between_ts, hours_between_ts,
                                      micros_between)
+from tessera.functions.numbers import blank_to_null_float
 from tessera.functions.text import non_blank
 from tessera.operators.joins import dimension_join
 from tessera.operators.keys import neighbour_rows
+from tessera.plans.clinical.staging import drop_date, lab_rows, patient_rows
 
 Tables = dict[str, DataFrame]
 
@@ -59,7 +61,7 @@ def readmissions_30d(t: Tables, window_days: int = 30) -> DataFrame:
     """Admissions whose patient's next admission starts within ``window_days`` after discharge.
 
     Admissions are ordered by start, then id, per patient; the next one is
-    found by rank, not by a per-patient window.
+    found in sorted partitions, not by a per-patient window.
     """
     adm = t["admissions"].select(*ADMISSION, "admission_start", "admission_end")
     nxt = neighbour_rows(adm, ["patient_id"], ["admission_start", "admission_id"],
@@ -276,3 +278,56 @@ def lab_unit_conflicts(stage_labs: DataFrame) -> DataFrame:
     )
     return per.where(F.size("units") > 1).select(
         "lab_name", "units", F.col("units")[0].alias("chosen_unit"), "n_rows")
+
+
+def accepted_labs(stage_labs: DataFrame, t: Tables) -> DataFrame:
+    """Staged lab rows that the load accepts, with their value as a 4-byte float (``value``)."""
+    rows = lab_rows(stage_labs, t["lab_tests"], t["admissions"]).where(F.col("reason").isNull())
+    return rows.withColumn("value", blank_to_null_float(F.col("LabValue")))
+
+
+def lab_results_by_unit(stage_labs: DataFrame, t: Tables) -> DataFrame:
+    """Count, range and mean of lab values per test and unit, so that units are never pooled.
+
+    Rows that differ in their drop or value only are one result; the earliest drop gives its value, and there
+    the smallest one.  Results without a unit are a group of their own.
+    """
+    rows = accepted_labs(stage_labs, t).withColumn("unit", F.nullif("LabUnits", F.lit("")))
+    results = rows.groupBy("LabName", "unit", "PatientID", "admission_id", "LabDateTime").agg(
+        F.min(F.struct("src_file", F.col("value").isNull().alias("blank"), "value"))["value"].cast("double").alias("v"))
+    return results.groupBy(F.col("LabName").alias("lab_name"), "unit").agg(
+        F.count(F.lit(1)).alias("n_results"), F.count("v").alias("n_values"),
+        F.min("v").alias("min_value"), F.max("v").alias("max_value"), F.avg("v").alias("mean_value"))
+
+
+def lab_value_corrections(stage_labs: DataFrame, t: Tables) -> DataFrame:
+    """Stored lab results whose last drop sent another value than the first, which the load keeps."""
+    sent = F.struct("src_file", "value")
+    per = accepted_labs(stage_labs, t).groupBy("PatientID", "admission_id", "lab_test_id", "LabDateTime").agg(
+        F.min(sent).alias("first"), F.max(sent).alias("last"))
+    return per.where((F.col("first.src_file") < F.col("last.src_file")) & ~F.col("first.value").eqNullSafe(F.col("last.value"))).select(
+        F.col("PatientID").alias("patient_id"), "admission_id", "lab_test_id", F.col("LabDateTime").alias("lab_datetime"),
+        F.col("first.value").alias("stored_value"), F.col("last.value").alias("latest_value"),
+        F.col("last.src_file").alias("latest_file"))
+
+
+def patient_history(stage_patients: DataFrame) -> DataFrame:
+    """Every version of each patient's record over the drops, with the dates between which it held.
+
+    Each drop date has one record of a patient (the smallest, if rows differ), so a patient has at most as many
+    rows in the window as there are drop dates.
+    """
+    labels = {"gender": "PatientGender", "race": "PatientRace", "marital_status": "PatientMaritalStatus",
+              "language": "PatientLanguage"}
+    text = {name: F.nullif(column, F.lit("")).alias(name) for name, column in labels.items()}
+    record = F.struct(text["gender"], F.col("PatientDateOfBirth").alias("date_of_birth"), text["race"], text["marital_status"],
+                      text["language"],
+                      blank_to_null_float(F.col("PatientPopulationPercentageBelowPoverty")).alias("pct_below_poverty"))
+    day = F.to_date(F.nullif(drop_date("src_file"), F.lit("")), "yyyyMMdd")
+    daily = patient_rows(stage_patients).where(F.col("reason").isNull()).groupBy(
+        F.col("PatientID").alias("patient_id"), day.alias("valid_from")).agg(F.min(record).alias("record"))
+    order = Window.partitionBy("patient_id").orderBy("valid_from")
+    changed = daily.withColumn("before", F.lag("record").over(order)).where(
+        F.col("before").isNull() | ~F.col("record").eqNullSafe(F.col("before")))
+    return changed.select("patient_id", F.row_number().over(order).alias("version"), "valid_from",
+                          F.lead("valid_from").over(order).alias("valid_to"), "record.*")

@@ -17,10 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import month_name, quarter_label
-from tessera.functions.text import full_name
+from tessera.functions.dates import compact_to_date, month_name, quarter_label
+from tessera.functions.text import collapse_ws, full_name, strip_ws
 from tessera.operators.joins import dimension_join
 from tessera.operators.keys import running_sum
+from tessera.operators.reshape import spread, zip_explode
+from tessera.plans.sales.extract import LINE_ORDER, parse_lines
 
 Tables = dict[str, DataFrame]
 
@@ -363,3 +365,27 @@ def approx_customer_total_quantiles(t: Tables, accuracy: int = 10000) -> DataFra
     return sales_per_customer(t).agg(q.alias("q")).select(
         F.col("q")[0].alias("P50"), F.col("q")[1].alias("P90"), F.col("q")[2].alias("P99")
     )
+
+
+def customer_master(extract: DataFrame, t: Tables) -> DataFrame:
+    """One record per real customer, with the orders of its own lines.
+
+    Extract lines are of one customer if name, address, city and country agree, white space and case aside; namesakes
+    at other addresses stay apart.  The first line gives the texts.
+    """
+    fields = {"Name": "name", "Address": "address", "City": "city", "Country": "country"}
+    valid = parse_lines(spread(extract)).where(F.col("reason").isNull())
+    lines = valid.select(
+        *LINE_ORDER, "names", "quantities", "dates", *[strip_ws(c).alias(name) for name, c in fields.items()])
+    items = zip_explode(lines, {"ProductName": F.col("names"), "qty": F.col("quantities"), "date": F.col("dates")}).select(
+        *LINE_ORDER, "item", *fields, "ProductName", strip_ws("qty").cast("decimal(19,0)").alias("qty"),
+        compact_to_date(F.col("date")).alias("date"))
+    priced = dimension_join(items, t["Product"].select("ProductName", "ProductUnitPrice"), ["ProductName"], "left",
+                            salt_by=[*LINE_ORDER, "item"])
+    # Every valid line has a first item, so those count the lines.
+    per = priced.groupBy(*[F.lower(collapse_ws(name)).alias(f"_{name}") for name in fields]).agg(
+        F.min(F.struct(*LINE_ORDER, *fields)).alias("first"), F.count_if(F.col("item") == 0).alias("n_extract_lines"),
+        F.count(F.lit(1)).alias("n_order_lines"), F.min("date").alias("FirstOrderDate"), F.max("date").alias("LastOrderDate"),
+        money(F.sum(F.col("ProductUnitPrice") * F.col("qty")), 2).alias("Revenue"))
+    return per.select(*[F.col(f"first.{name}").alias(name) for name in fields], "n_extract_lines", "n_order_lines",
+                      "FirstOrderDate", "LastOrderDate", "Revenue")

@@ -190,3 +190,13 @@ def test_reload_leaves_the_same_tables(spark, tmp_path):
     # A load that stopped part-way is a folder that nothing reads.
     os.makedirs(os.path.join(target, "load-stopped", "OrderDetail"))
     assert snapshot() == before
+
+
+def test_running_yearly_and_top_revenue(fixture_tables):
+    t = fixture_tables[1]
+    running = rows(reports.customer_running_revenue(t).select("OrderID", "RunningTotal"), ["OrderID"])
+    assert running == [(1, 2.5), (2, 5.0), (3, 7.5), (4, 7.5), (5, 12.5), (6, 17.5), (7, 4.0)]
+    assert rows(reports.region_yoy_growth(t), ["Region", "Year"]) == [
+        ("South", 2020, 7.5, None, None), ("South", 2021, 4.0, 7.5, 4.0 / 7.5 - 1), ("West", 2020, 17.5, None, None)]
+    assert rows(reports.top_products_per_category(t, 1), ["ProductCategory"]) == [
+        ("Drinks", 1, "Tea", 17.5), ("Snacks", 1, "Nut", 4.0), ("Spreads", 1, "Jam", 7.5)]
