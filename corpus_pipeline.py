@@ -21,8 +21,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the documents that are in some language; a missing ``lang`` is filled in."""
-    named = language_id.identify(docs, language_id.train(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
+    """Keep the documents that fit a language of the labelled ones; a missing ``lang`` is filled in.
+
+    A document with letters also stays if it is labelled with a language of which too few are known to tell what fits.
+    """
+    model = language_id.train(docs, reject=True)
+    named = language_id.identify(docs, model)
+    unsure = F.col("lang").isin(model.unsure if model else []) & (F.col("score") > 0)
+    named = named.where((F.col("lang_pred") != language_id.UNKNOWN) | unsure)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (bpe, cover_tree, jobs, language_id, lattice_hash, license_scan, order_minhash, packing, quality,
                          sharding, url_filter)
 from tests.conftest import data_dir
@@ -202,3 +203,18 @@ def test_many_copies_do_not_crowd_out_other_languages(spark):
     model = language_id.train(docs, per_language=20)
     assert model.languages == ["de", "en", "fr"]
     assert model.predict(language_id.presence([t.format("x") for t in texts.values()]))[0] == ["en", "de", "fr"]
+
+
+def test_texts_in_no_learned_language_are_dropped(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: text in languages that no document is labelled with, and letters without sense.
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan, ja heille on annettu järki ja omatunto."
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw, są oni obdarzeni rozumem i sumieniem."
+    draw = np.random.default_rng(5)
+    letters = " ".join("".join(map(chr, draw.integers(97, 123, 6))) for _ in range(60))
+    odd = spark.createDataFrame([(-1, finnish, None), (-2, polish, None), (-3, letters, "en"), (-4, "123 !?", "en")], docs.schema)
+    rare = spark.createDataFrame([(-5, finnish.upper(), "fi")], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(odd), "")
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() >= 0.998 * docs.count()
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(rare), "")
+    assert [r.lang for r in kept.where("doc_id < 0").collect()] == ["fi"]
