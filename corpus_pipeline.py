@@ -24,10 +24,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     """Keep the documents that fit a language of the labelled ones; a missing ``lang`` is filled in.
 
     A document with letters also stays if it is labelled with a language of which too few are known to tell what fits.
+    If no document with letters has a language, nothing can be learned: every document that has text stays, as it is.
     """
     model = language_id.train(docs, reject=True)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\S"))
     named = language_id.identify(docs, model)
-    unsure = F.col("lang").isin(model.unsure if model else []) & (F.col("score") > 0)
+    unsure = F.col("lang").isin(model.unsure) & (F.col("score") > 0)
     named = named.where((F.col("lang_pred") != language_id.UNKNOWN) | unsure)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

@@ -218,3 +218,9 @@ def test_texts_in_no_learned_language_are_dropped(spark):
     assert kept.where("doc_id < 0").count() == 0 and kept.count() >= 0.998 * docs.count()
     kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(rare), "")
     assert [r.lang for r in kept.where("doc_id < 0").collect()] == ["fi"]
+
+
+def test_documents_stay_if_none_has_a_language(spark):
+    docs = spark.createDataFrame([(0, "the river was high", None), (1, "12", None), (2, " ", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(0, None), (1, None)}
