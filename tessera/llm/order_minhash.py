@@ -217,9 +217,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     equal ones.
     """
     spark = docs.sparkSession
-    rows = materialize(_sketch(docs), "sketches")
-    copies = rows.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    keyed = materialize(copies.select("copy", "doc_id", F.explode("keys").alias("key")), "keys")
+    rows = materialize(_sketch(docs).withColumn("row", F.monotonically_increasing_id()), "sketches")
+    # One row stands for each text; doc_id cannot name it, as it may be null or repeated.
+    copies = rows.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("keys").alias("keys"))
+    keyed = materialize(copies.select("copy", "row", F.explode("keys").alias("key")), "keys")
     # Samples that hold the same texts would repeat the same comparisons: one of them is enough.
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("copy").cast("decimal(38,0)")).alias("texts")).where(
         "n > 1").groupBy("n", "texts").agg(F.min("key").alias("key"))
@@ -227,11 +228,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     blocks = F.ceil(F.col("n") / _GROUP).cast("int")
     own = F.pmod(F.xxhash64("copy"), F.col("blocks")).cast("int")
     members = keyed.join(shared.select("key", blocks.alias("blocks")), "key").withColumn("own", own).select(
-        "key", "copy", "doc_id", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "key", "copy", "doc_id", (F.least("own", "other") * 100_000 + F.greatest("own", "other")).alias("block"),
+        "key", "copy", "row", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        "key", "copy", "row", (F.least("own", "other") * 100_000 + F.greatest("own", "other")).alias("block"),
         (F.col("own") > F.col("other")).cast("int").alias("side"))
-    texts = rows.select("copy", "doc_id", "shingles")
-    groups = members.join(texts, ["copy", "doc_id"]).select("key", "block", "copy", "side", "shingles")
+    groups = members.join(rows.select("row", "shingles"), "row").select("key", "block", "copy", "side", "shingles")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = _compared(groups.repartition(4 * parts, "key", "block").sortWithinPartitions("key", "block", "copy"), similarity)
     joined = components(links)

@@ -224,3 +224,10 @@ def test_documents_stay_if_none_has_a_language(spark):
     docs = spark.createDataFrame([(0, "the river was high", None), (1, "12", None), (2, " ", None), (3, None, None)],
                                  "doc_id long, text string, lang string")
     assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(0, None), (1, None)}
+
+
+def test_near_duplicates_without_an_id_are_joined(spark):
+    words = [f"w{i}" for i in range(100)]
+    docs = spark.createDataFrame([(None, " ".join(words)), (None, " ".join([*words, "more"])), (None, " ".join(words)), (7, "other")],
+                                 "doc_id long, text string")
+    assert order_minhash.keep_one(docs).count() == 2
