@@ -3,12 +3,16 @@
 Texts are brought to one canonical form: lower case, no punctuation, no copyright
 lines, one spelling for equivalent words.  The digests of entire texts are then joined with those of known licences.
 An entire text is a document, a paragraph of it or a line of it, so a notice inside a document is found too.
+Full terms are also found as a passage: as many words as they have, from a line that begins like them, however
+those words are split into lines and paragraphs.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from functools import reduce
+from importlib.resources import files
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +28,10 @@ _SPELLINGS = (
     (r"\bcreative commons attribution non ?commercial\b", "cc by nc"),
     (r"\bcreative commons attribution\b", "cc by"),
     (r"\bcopyright owner\b", "copyright holder"),
+    (r"\bneither the name of [^\n]{1,100}?(?:\n[^\n]{1,100}?)?\bnor the\b", "neither the name of the copyright holder nor the"),
 )
-_SPELLED = ("licen", "gpl", "creative commons", "copyright owner")
+_SPELLED = ("licen", "gpl", "creative commons", "copyright owner", "neither the name")
+_START = 14  # signs that a line shares with the terms that begin there
 
 #: Names under which licences are cited.
 _NAMES = {
@@ -67,6 +73,24 @@ THIS SOFTWARE."""
 _TERMS = {"MIT": (_MIT_TERMS, "MIT License\n" + _MIT_TERMS), "ISC": (_ISC_TERMS, "ISC License\n" + _ISC_TERMS)}
 
 
+def _full_terms() -> list[tuple[str, str]]:
+    """Licences and their full terms, with and without what usually stands around them."""
+    texts = [(n, t) for n, terms in _TERMS.items() for t in terms]
+    for file in files(__package__).joinpath("licenses").iterdir():
+        if file.name.endswith(".txt"):
+            name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+            terms = text.split("END OF TERMS AND CONDITIONS")[0]
+            texts += [(name, text), (name, terms), (name, terms + "END OF TERMS AND CONDITIONS")][:3 if terms != text else 1]
+            texts += [(name, part) for part in re.split(r"(?m)^={20,}$", text) if 5000 < len(part) < len(text) - 100]
+            if name.startswith("BSD"):  # its conditions are numbered or not
+                texts.append((name, re.sub(r"(?m)^\d\. ", "", text)))
+    return texts
+
+
+def _inlined(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+
+
 def canonical(rows: DataFrame, text: str, form: str) -> DataFrame:
     """Add the canonical form of a text: words with single blanks between them, on the lines of the text."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
@@ -87,35 +111,58 @@ def _digest(words: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Digests of the built-in notices and terms: ``license``, ``digest``, ``length``.  Tables of the same form can be added."""
-    texts = [(n, notice.format(name)) for n, names in _NAMES.items() for name in names for notice in _NOTICES]
-    texts += [(n, t) for n, terms in _TERMS.items() for t in terms]
-    rows = spark.range(1).select(F.inline(F.from_json(
-        F.lit(json.dumps([{"license": n, "text": t} for n, t in texts])), "array<struct<license:string,text:string>>")))
-    words = _joined(F.col("form"))
-    return canonical(rows, "text", "form").select("license", _digest(words).alias("digest"), F.length(words).alias("length")).groupBy(
-        "digest", "length").agg(F.min("license").alias("license"))
+    """Digests of the built-in notices and terms: ``license``, ``digest``, ``length``, ``start``.
+
+    ``start`` is how the first line of full terms begins, null for notices.  Tables of the same form can be added.
+    """
+    texts = [{"license": n, "text": notice.format(name), "full": False}
+             for n, names in _NAMES.items() for name in names for notice in _NOTICES]
+    texts += [{"license": n, "text": t, "full": True} for n, t in _full_terms()]
+    form = canonical(_inlined(spark, texts, "license:string,text:string,full:boolean"), "text", "form")
+    words = _joined(F.regexp_replace("form", r"^\s+", ""))
+    start = F.when(F.col("full"), F.substring(F.trim(F.regexp_extract("form", r"^\s*([^\n]+)", 1)), 1, _START))
+    found = form.select("license", _digest(words).alias("digest"), F.length(words).alias("length"), start.alias("start")).groupBy(
+        "digest", "length").agg(F.min("license").alias("license"), F.min("start").alias("start"))
+    # The texts themselves are long, and the plans of the scan need not carry them.
+    return _inlined(spark, [r.asDict() for r in found.collect()], "license:string,digest:string,length:int,start:string")
+
+
+def _passages(form: Column, starts: dict[str, list[int]]) -> Column:
+    """Words from every line that begins like known terms, as many as those have."""
+    lines = F.filter(F.transform(F.split(form, r"\n"), lambda x: F.trim(x)), lambda x: x != "")
+    lengths = F.create_map(*(x for k, n in starts.items() for x in (F.lit(k), F.array(*map(F.lit, n)))))
+    at = F.filter(F.transform(lines, lambda x, i: F.when(F.substring(x, 1, _START).isin(*starts), F.struct(
+        (i + 1).alias("at"), F.substring(x, 1, _START).alias("start")))), lambda x: x.isNotNull())
+    # A line has a sign and a blank at least.
+    return F.flatten(F.transform(at, lambda x: F.transform(F.try_element_at(lengths, x["start"]), lambda n: F.substring(
+        F.array_join(F.slice(lines, x["at"], n), " "), F.lit(1), n))))
 
 
 def scan(docs: DataFrame, known: DataFrame | None = None, document: str = "doc_id", text: str = "text") -> DataFrame:
     """Licences of every document that has one: ``doc_id``, ``license``, ``scope``, ``times``.
 
-    ``scope`` is ``text`` if the whole document is the licence's text, else ``paragraph`` or ``line``.
+    ``scope`` is ``text`` if the whole document is the licence's text, else ``paragraph``, ``line`` or, for full terms
+    inside a document, ``passage``.
     A null or empty text has no licence; repeated rows of a document add to ``times``.
     ``known`` is a table of digests (by default the built-in one); Spark picks the join by its size.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     longest = known.agg(F.max("length")).first()[0] or 0
+    starts: dict[str, list[int]] = {}
+    if "start" in known.columns:
+        for row in known.where("start is not null").select("start", "length").distinct().orderBy("start", "length").collect():
+            starts.setdefault(row["start"], []).append(row["length"])
     form = canonical(docs.select(F.col(document).alias("doc_id"), F.col(text).alias("text")), "text", "form")
 
     def named(scope: str, texts: Column) -> Column:
         return F.transform(texts, lambda part: F.struct(F.lit(scope).alias("scope"), part.alias("part")))
 
     parts = form.select("doc_id", F.explode(F.concat(
-        named("text", F.array("form")), named("paragraph", F.split("form", r"\n ?\n")), named("line", F.split("form", r"\n"))
+        named("text", F.array("form")), named("paragraph", F.split("form", r"\n ?\n")), named("line", F.split("form", r"\n")),
+        *([named("passage", _passages(F.col("form"), starts))] if starts else [])
     )).alias("x"))
     # A text longer than every known one, line ends and blanks aside, has none of their digests.
     short = parts.where(F.length(F.trim("x.part")) <= 2 * longest).select(
         "doc_id", "x.scope", _joined(F.col("x.part")).alias("words")).where(F.length("words").between(1, longest))
-    found = short.select("doc_id", "scope", _digest(F.col("words")).alias("digest")).join(known, "digest")
+    found = short.select("doc_id", "scope", _digest(F.col("words")).alias("digest")).join(known.select("digest", "license"), "digest")
     return found.groupBy("doc_id", "license", "scope").agg(F.count(F.lit(1)).alias("times"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import pathlib
 import zlib
 
 import numpy as np
@@ -231,3 +232,17 @@ def test_near_duplicates_without_an_id_are_joined(spark):
     docs = spark.createDataFrame([(None, " ".join(words)), (None, " ".join([*words, "more"])), (None, " ".join(words)), (7, "other")],
                                  "doc_id long, text string")
     assert order_minhash.keep_one(docs).count() == 2
+
+
+def test_full_terms_are_found_inside_documents(spark):
+    files = pathlib.Path(license_scan.__file__).parent / "licenses"
+    names = sorted(f.stem for f in files.iterdir())
+    whole = [(files / f"{n}.txt").read_text() for n in names]
+    end = license_scan._MIT_TERMS.index("The above"), license_scan._MIT_TERMS.index("THE SOFTWARE IS")
+    mit = "\n\n".join([license_scan._MIT_TERMS[:end[0]], license_scan._MIT_TERMS[end[0]:end[1]], license_scan._MIT_TERMS[end[1]:]])
+    whole = [t.replace("copyright holder nor", "Some Company nor") for t in whole]
+    texts = [f"Some words before.\n\n{t}\n\nAnd after." for t in [*whole, mit]]
+    rows = {(r.doc_id, r.license) for r in license_scan.scan(table(spark, texts)).where("scope = 'passage'").collect()}
+    assert {*enumerate([*names, "MIT"])} <= rows
+    part = license_scan.scan(table(spark, [mit[:-20], whole[0][:3000]]))
+    assert part.where("scope = 'passage'").count() == 0
