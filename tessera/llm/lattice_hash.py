@@ -106,12 +106,11 @@ def _links(unit: np.ndarray, home: np.ndarray, near: np.ndarray, copies: np.ndar
         i, j = np.nonzero(link)
         i = i + a
         linked.append((i, j))
-        here = (home[i, table] == key) | (home[j, table] == key)
-        other = np.where(home[i, table] == key, home[j, table], home[i, table])
-        both_ways = (other != key) & (near[i, table] == home[j, table]) & (near[j, table] == home[i, table])
-        first = here & ~(both_ways & (other < key))
+        other = np.where(home[:, table] == key, near[:, table], home[:, table])
+        first = (other[i] != other[j]) | (other[i] >= key)
         for t in range(table):
-            first &= (home[i, t] != home[j, t]) & (home[i, t] != near[j, t]) & (near[i, t] != home[j, t])
+            first &= ((home[i, t] != home[j, t]) & (home[i, t] != near[j, t]) & (near[i, t] != home[j, t])
+                      & (near[i, t] != near[j, t]))
         number += np.bincount(i[first], copies[j[first]], minlength=n).astype(np.int64)
     i, j = (np.concatenate(x) for x in zip(*linked))
     while len(i):  # hand the smallest place on until all joined vectors have it

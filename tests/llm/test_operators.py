@@ -246,3 +246,18 @@ def test_full_terms_are_found_inside_documents(spark):
     assert {*enumerate([*names, "MIT"])} <= rows
     part = license_scan.scan(table(spark, [mit[:-20], whole[0][:3000]]))
     assert part.where("scope = 'passage'").count() == 0
+
+
+def test_vectors_that_meet_anywhere_are_counted_once():
+    draw = np.random.default_rng(6)
+    home = draw.integers(0, 9, (30, 3)) + np.array([0, 100, 200])
+    near = (home + draw.integers(1, 9, (30, 3))) % 100 % 9 + np.array([0, 100, 200])
+    near = np.where(near == home, home + 50, near)
+    got = np.zeros(30, int)
+    for key in np.unique([home, near]):
+        at = np.flatnonzero(((home == key) | (near == key)).any(axis=1))
+        if len(at) > 1:
+            ones = np.ones(len(at), int)
+            got[at] += lattice_hash._links(np.ones((len(at), 1)), home[at], near[at], ones, 0 * ones, key, 0.9)[0]
+    cells = [set(h) | set(n) for h, n in zip(home.tolist(), near.tolist())]
+    assert got.tolist() == [sum(bool(a & b) for b in cells) - 1 for a in cells]
