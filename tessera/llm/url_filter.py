@@ -61,12 +61,14 @@ def _grams(host: Column, path: Column, sizes: Sequence[int] = (2, 3, 4)) -> Colu
 
 
 def train(labelled: DataFrame, max_rows: int = 20_000, features: int = 1 << 14) -> Transformer | None:
-    """Fit the model to ``host``, ``path`` and ``blocked`` (boolean) of at most ``max_rows`` labelled addresses.
+    """Fit the model to ``host``, ``path`` and ``blocked`` (boolean) of at most ``max_rows`` different labelled addresses.
 
-    Beyond that number the rows with the smallest hashes are taken.  Rows with a null label are left out.
+    Beyond that number those with the smallest hashes are taken.  Rows with a null label are left out.
+    An address with both labels counts once with each.
     Returns None if no labelled row exists.
     """
-    rows = (labelled.where("blocked is not null").orderBy(F.xxhash64("host", "path"), "host", "path").limit(max_rows)
+    different = labelled.where("blocked is not null").select("host", "path", "blocked").distinct()
+    rows = (different.orderBy(F.xxhash64("host", "path"), "host", "path", "blocked").limit(max_rows)
             .select(_grams(F.col("host"), F.col("path")).alias("grams"), F.col("blocked").cast("double").alias("label")))
     rows = materialize(rows, "labelled-urls")
     if rows.isEmpty():

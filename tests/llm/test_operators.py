@@ -261,3 +261,13 @@ def test_vectors_that_meet_anywhere_are_counted_once():
             got[at] += lattice_hash._links(np.ones((len(at), 1)), home[at], near[at], ones, 0 * ones, key, 0.9)[0]
     cells = [set(h) | set(n) for h, n in zip(home.tolist(), near.tolist())]
     assert got.tolist() == [sum(bool(a & b) for b in cells) - 1 for a in cells]
+
+
+def test_one_address_cannot_fill_the_training_sample(spark):
+    labelled = spark.createDataFrame([(f"{w}{i}.example.org", "/", w == "spam") for i in range(20) for w in ("spam", "news")],
+                                     "host string, path string, blocked boolean")
+    first = labelled.orderBy(F.xxhash64("host", "path")).limit(1)
+    many = labelled.unionByName(first.crossJoin(spark.range(500)).drop("id"))
+    pages = spark.createDataFrame([("http://spam77.example.org/",), ("http://news77.example.org/",)], "url string")
+    rows = url_filter.judge(pages, (), url_filter.train(many, max_rows=40)).collect()
+    assert {r.host[:4]: r.verdict for r in rows} == {"spam": "block", "news": "allow"}
