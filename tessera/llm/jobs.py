@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, cover_tree, language_id, lattice_hash, license_scan, order_minhash, packing, quality, sharding, url_filter
+from tessera.llm import (bpe, cover_tree, language_id, lattice_hash, license_scan, order_minhash, packing, quality, ranked_bpe, sharding,
+                         target_resampling, url_filter)
 from tessera.sources.tables import table_path
 
 
@@ -31,6 +32,23 @@ def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def encode_documents_by_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count of every document by a local rank file, and digests of the ids and of the bytes they decode to."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    coded = ranked_bpe.encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def draw_documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are those of the benchmark's texts."""
+    docs, target = _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark")
+    return target_resampling.resample(docs, target, percent=10, longest=1, buckets=10_000, least_words=20, seed=2024)
+
+
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents in 24 shards of near-equal bytes."""
     placed = sharding.assign_shards(_table(spark, source_dir, "documents"), 24)
