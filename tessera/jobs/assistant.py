@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.assistant import responses
+from tessera.plans.assistant import answers, responses
 from tessera.plans.assistant.run_sql import run_sql as run_checked_sql
 from tessera.plans.clinical.warehouse import clinical_warehouse
 from tessera.plans.sales.warehouse import sales_warehouse
@@ -45,8 +45,18 @@ def sql_response_read_only_check(spark: SparkSession, source_dir: str) -> DataFr
         read_input(spark, source_dir, "assistant_responses"))
 
 
-def run_sql(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue per region and year beside yearly admissions, as user SQL over both models."""
+def _warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     tables = {**sales_warehouse(spark, source_dir), **clinical_warehouse(spark, source_dir)}
     tables.pop("Quarantine", None)
-    return run_checked_sql(spark, REGION_YEAR_SQL, tables)
+    return tables
+
+
+def answered_sql_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run every stored answer that is a query over both warehouses; report its rows or its error."""
+    return answers.answered_sql_results(read_input(spark, source_dir, "assistant_responses"),
+                                        lambda session: _warehouse(session, source_dir))
+
+
+def run_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per region and year beside yearly admissions, as user SQL over both models."""
+    return run_checked_sql(spark, REGION_YEAR_SQL, _warehouse(spark, source_dir))

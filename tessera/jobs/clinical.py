@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.plans.clinical import analytics, readmission
 from tessera.plans.clinical.load import integrity_checks, stage_validation
 from tessera.plans.clinical.replay import replayed_lookup_ids
-from tessera.plans.clinical.warehouse import clinical_warehouse, read_staging, run_clinical_load
+from tessera.plans.clinical.warehouse import clinical_warehouse, read_staging, run_clinical_load, run_incremental_load
 from tessera.sources.tables import read_input
 
 
@@ -30,6 +30,11 @@ def clinical_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts
 
 
+def clinical_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the drops of 2024 and later into the warehouse of the earlier ones."""
+    return run_incremental_load(spark, source_dir, "20240101")
+
+
 def clinical_genders(spark: SparkSession, source_dir: str) -> DataFrame:
     return _tables(spark, source_dir)["genders"]
 

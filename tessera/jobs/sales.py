@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.sales import audits, reports
+from tessera.plans.sales import audits, baskets, reports
 from tessera.plans.sales.extract import validate_extract
 from tessera.plans.sales.normalize import customer_keys
 from tessera.plans.sales.warehouse import integrity_checks, run_sales_load, sales_warehouse
@@ -171,3 +171,7 @@ def extract_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_master(read_input(spark, source_dir, "order_extract"), _tables(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_tables(spark, source_dir))

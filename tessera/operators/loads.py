@@ -20,7 +20,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """Read a warehouse table; a missing table reads as empty."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

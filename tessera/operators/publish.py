@@ -1,17 +1,19 @@
 """Publishing written folders atomically.
 
 A load writes its tables into a folder of its own and then publishes that folder as the next
-version of a warehouse.  A version is one small file that is created only if no other writer has
-created it; readers take the versions that exist when they start.  Published
-folders are never changed, so readers and writers do not disturb each other.
+version of a warehouse.  A version is one small file.  It is written under another name and then renamed, so it appears
+whole or not at all, however a writer stops.  Readers take the versions that exist when they start.
+Published folders are never changed, so readers and writers do not disturb each other.
+
+The warehouse needs a file system, such as HDFS, whose rename is atomic and does not replace a file.  On a
+local disk two writers that publish in the same instant can still replace each other's version; object stores without such
+a rename are not supported.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _VERSIONS, _FULL, _MORE = "_versions", "full", "more"
@@ -26,19 +28,12 @@ def _folder(spark: SparkSession, home: str):
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _read(fs, path, patience: float = 10.0) -> str:
-    """The content of a version file; one that is being written is waited for."""
-    deadline = time.monotonic() + patience
-    while True:
-        if fs.getFileStatus(path).getLen():
-            stream = fs.open(path)
-            try:
-                return stream.readUTF()
-            finally:
-                stream.close()
-        if time.monotonic() > deadline:
-            raise PublishConflict(f"{path} is empty: its writer stopped while publishing")
-        time.sleep(0.1)
+def _read(fs, path) -> str:
+    stream = fs.open(path)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
 
 
 def published(spark: SparkSession, home: str) -> tuple[int, list[str]]:
@@ -46,15 +41,17 @@ def published(spark: SparkSession, home: str) -> tuple[int, list[str]]:
     path, fs = _folder(spark, home)
     if not fs.exists(path):
         return 0, []
-    files = sorted((f.getPath() for f in fs.listStatus(path) if not f.getPath().getName().startswith(".")),
-                   key=lambda p: p.getName(), reverse=True)
+    files = sorted(((f.getPath(), f.getLen()) for f in fs.listStatus(path) if not f.getPath().getName().startswith(".")),
+                   key=lambda file: file[0].getName(), reverse=True)
     folders: list[str] = []
-    for file in files:
+    for file, size in files:
+        if not size:
+            continue  # a version that was never filled holds nothing
         kind, folder = _read(fs, file).split(" ", 1)
         folders.insert(0, f"{home.rstrip('/')}/{folder}")
         if kind == _FULL:
             break
-    return (int(files[0].getName()) if files else 0), folders
+    return (int(files[0][0].getName()) if files else 0), folders
 
 
 def new_folder(home: str) -> str:
@@ -69,12 +66,11 @@ def publish(spark: SparkSession, home: str, folder: str, after: int, full: bool
     ``PublishConflict`` if another writer has published that version.
     """
     path, fs = _folder(spark, home)
-    file = spark._jvm.org.apache.hadoop.fs.Path(path, f"{after + 1:010d}")
-    try:
-        stream = fs.create(file, False)
-    except Py4JJavaError as error:
-        if fs.exists(file):
-            raise PublishConflict(f"version {after + 1} of {home} exists already") from error
-        raise
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    file, draft = make(path, f"{after + 1:010d}"), make(path, f".{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
     stream.writeUTF(f"{_FULL if full else _MORE} {folder.rstrip('/').rsplit('/', 1)[1]}")
     stream.close()
+    if fs.exists(file) or not fs.rename(draft, file):
+        fs.delete(draft, False)
+        raise PublishConflict(f"version {after + 1} of {home} exists already")

@@ -52,7 +52,7 @@ def question_frequency(responses: DataFrame) -> DataFrame:
     )
 
 
-def _code_only(sql: Column) -> Column:
+def code_only(sql: Column) -> Column:
     """SQL with string literals, quoted names and comments blanked out.
 
     One left-to-right pass, so a comment marker inside a string (or a quote
@@ -74,7 +74,7 @@ def read_only_verdict(sql: Column) -> Column:
     This is a screen against accidents, not a sandbox: the engine parses
     the query again before it runs.
     """
-    code = _code_only(sql)
+    code = code_only(sql)
     body = F.regexp_replace(code, r";[\s;]*\z", "")
     body = strip_ws(body)
     first = F.upper(F.regexp_extract(body, r"^[(\s]*([A-Za-z]+)", 1))

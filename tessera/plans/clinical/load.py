@@ -8,6 +8,10 @@ new labels are numbered after the stored maximum in code-point order.  Every
 insert is checked (not-null, unique, foreign keys) before it is written, so
 a rerun, or a resume after a stop, adds nothing twice.
 
+Drops do not arrive in order: an admission can come before its patient, a result before its admission, and
+a test can first be sent without a unit.  Such rows wait in the quarantine, and the load that brings what they
+lack loads them too.
+
 Duplicate rules: a patient, admission, diagnosis or lab result takes the
 row of its earliest drop (drop files are named by date); rows of one drop
 that differ are resolved by their values, so the choice is reproducible.
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera import schemas
-from tessera.functions.numbers import blank_to_null_float
+from tessera.functions.numbers import blank_to_null_float, is_integer_text, to_int
 from tessera.functions.text import non_blank
 from tessera.operators import checks
 from tessera.operators.joins import dimension_join
@@ -58,7 +62,9 @@ QUARANTINE = T.StructType([
     T.StructField("PatientID", T.StringType()),
     T.StructField("copies", T.LongType()),
 ])
-QUARANTINE_KEY = ["stage_table", "src_file", "record"]
+QUARANTINE_KEY = ["stage_table", "src_file", "record", "reason"]
+# Records keep times to the microsecond, so that a waiting row can be read back as it was.
+RECORD_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 Staging = dict[str, DataFrame]
 Tables = dict[str, DataFrame]
@@ -215,10 +221,39 @@ def rejected(rows: DataFrame, stage_table: str, columns: list[str]) -> DataFrame
     """Rejected staging rows in quarantine form: one row per distinct record, with its copies."""
     return rows.where(F.col("reason").isNotNull()).groupBy(
         F.lit(stage_table).alias("stage_table"), "src_file",
-        F.to_json(F.struct(*columns)).alias("record"), "reason", "PatientID",
+        F.to_json(F.struct(*columns), RECORD_FORMAT).alias("record"), "reason", "PatientID",
     ).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def waiting(quarantine: DataFrame, stage_table: str, reason: str, found: DataFrame) -> DataFrame:
+    """The quarantined rows of ``stage_table`` that lacked something now ``found``, as staging rows.
+
+    ``found`` has one column, ``PatientID`` or ``LabName``, that says whom the news concern.  A row may come back in vain; it
+    is then rejected for the same reason and not stored again.
+    """
+    column = found.columns[0]
+    rows = quarantine.where((F.col("stage_table") == stage_table) & (F.col("reason") == reason))
+    if column not in rows.columns:
+        rows = rows.withColumn(column, F.get_json_object("record", f"$.{column}"))
+    back = dimension_join(rows, found.distinct(), [column], "left_semi", salt_by=["record"])
+    return back.select(F.from_json("record", schemas.INPUTS[stage_table], RECORD_FORMAT).alias("row"),
+                       F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+
+
+def still_rejected(quarantine: DataFrame, tables: Tables) -> DataFrame:
+    """Quarantined rows without those that a later load has taken up.
+
+    Results of names that are no test are left out, as the warehouse has no place for them.
+    """
+    admission_id = to_int(F.get_json_object("record", "$.AdmissionID"))
+    rows = quarantine.where("reason <> 'unknown_test'").withColumn("admission_id", F.when(
+        (F.col("reason") == "unknown_admission") & is_integer_text(F.get_json_object("record", "$.AdmissionID")), admission_id))
+    patients = tables["patients"].select(F.col("patient_id").alias("PatientID"), F.lit("unknown_patient").alias("reason"))
+    admissions = tables["admissions"].select(F.col("patient_id").alias("PatientID"), "admission_id", F.lit("unknown_admission").alias("reason"))
+    return rows.join(patients, ["PatientID", "reason"], "left_anti").join(
+        admissions, ["PatientID", "admission_id", "reason"], "left_anti").select(*QUARANTINE.fieldNames())
+
+
 # --------------------------------------------------------------------------------------------
 # Whole-table derivation (an empty warehouse)
 
@@ -324,18 +359,19 @@ def read_clinical(spark: SparkSession, home: str) -> Tables:
 
 
 def read_quarantine(spark: SparkSession, home: str) -> DataFrame:
-    """The published rejected staging rows."""
-    return _stored(spark, published(spark, home)[1])["quarantine"]
+    """The staging rows that were rejected and have not been loaded since."""
+    tables = _stored(spark, published(spark, home)[1])
+    return still_rejected(tables["quarantine"], tables)
 
 
-def _phase(new_rows: Tables, stored: Tables, folder: str, what: str) -> Tables:
-    """Write new rows into the load's folder, check them there, and return the tables with them.
+def _phase(new_rows: Tables, stored: Tables, folder: str, what: str) -> tuple[Tables, int]:
+    """Write new rows into the load's folder, check them there, and return the tables with them and their number.
 
     The checks cover the written rows: required columns, keys unique among
     them (stored keys were excluded already), and references resolved
     against the parent tables as they will stand after this load.
     """
-    run_together({name: (lambda df=df, name=name: replace_table(
+    counts = run_together({name: (lambda df=df, name=name: replace_table(
         df, f"{folder}/{name}", schemas.CLINICAL[name])) for name, df in new_rows.items()})
     after, parts = dict(stored), []
     written = {}
@@ -355,7 +391,7 @@ def _phase(new_rows: Tables, stored: Tables, folder: str, what: str) -> Tables:
             parts.append(checks.foreign_key(written[child], child, cols, after[parent], pcols,
                                             check))
     checks.require_clean(checks.report(parts), what)
-    return after
+    return after, sum(counts.values())
 
 
 def load_clinical(staging: Staging, home: str, attempts: int = 5) -> DataFrame:
@@ -363,15 +399,17 @@ def load_clinical(staging: Staging, home: str, attempts: int = 5) -> DataFrame:
 
     The new rows are written to a folder of their own and published together at the end, so a stopped load
     leaves nothing behind that a reader sees.  If another load was published meanwhile, this one starts again on top
-    of it; no key is ever stored twice.  Returns ``(table_name, row_count)`` after the load.
+    of it; no key is ever stored twice.  A load that finds nothing new publishes nothing.  Returns ``(table_name, row_count)``
+    after the load.
     """
     spark = staging["stage_patients"].sparkSession
     for attempt in range(attempts):
         version, folders = published(spark, home)
         folder = new_folder(home)
-        _insert(staging, _stored(spark, folders), folder)
+        inserted = _insert(staging, _stored(spark, folders), folder, retry=bool(folders))
         try:
-            publish(spark, home, folder, version)
+            if inserted or not folders:
+                publish(spark, home, folder, version)
             break
         except PublishConflict:
             if attempt == attempts - 1:
@@ -379,12 +417,23 @@ def load_clinical(staging: Staging, home: str, attempts: int = 5) -> DataFrame:
     return table_counts(spark, home)
 
 
-def _insert(staging: Staging, stored: Tables, folder: str) -> None:
-    """Write the rows that ``stored`` lacks: lookups, then patients, admissions, and the facts.
+def _insert(staging: Staging, stored: Tables, folder: str, retry: bool) -> int:
+    """Write the rows that ``stored`` lacks: lookups, then patients, admissions, and the facts; returns their number.
 
-    Rejected staging rows go to ``quarantine`` (one row per distinct rejected record, with its number of copies).
+    Rejected staging rows go to ``quarantine`` (one row per distinct rejected record, with its number of copies).  With ``retry``,
+    quarantined rows that waited for something this load brings are loaded with it.
     """
-    schema_of = schemas.CLINICAL
+    schema_of, spark = schemas.CLINICAL, staging["stage_patients"].sparkSession
+    quarantined = stored["quarantine"]
+
+    def with_waiting(table: str, news: dict[str, DataFrame]) -> DataFrame:
+        """Incoming rows of ``table`` and those that waited for ``news``, by the reason they were kept back."""
+        return reduce(DataFrame.unionByName, [waiting(quarantined, table, reason, found) for reason, found in news.items()],
+                      staging[table]) if retry else staging[table]
+
+    def brought(table: str, column: str, name: str) -> DataFrame:
+        return spark.read.schema(schema_of[table]).parquet(f"{folder}/{table}").select(F.col(column).alias(name))
+
     numbered = number_new_labels(label_candidates(staging), stored_labels(stored)).persist()
     new_units = numbered.where(F.col("lookup") == "lab_units").select(
         F.col("id").alias("unit_id"), F.col("label").alias("unit_string"))
@@ -394,24 +443,26 @@ def _insert(staging: Staging, stored: Tables, folder: str) -> None:
         diagnosis_code_rows(staging["stage_diagnoses"]), stored["diagnosis_codes"],
         ["diagnosis_code"], schema_of["diagnosis_codes"])
     # The (small) new lookup rows are written together, stacked, in one job.
-    stored = _phase(_written_together(new_lookups, schema_of), stored, folder, "clinical lookups")
+    stored, n_lookups = _phase(_written_together(new_lookups, schema_of), stored, folder, "clinical lookups")
     numbered.unpersist()
 
     # Patients, then admissions (which need the patients that now exist).
     prows = patient_rows(staging["stage_patients"])
     patients = insert_if_absent(patient_table(prows.where(F.col("reason").isNull()), stored),
                                 stored["patients"], ["patient_id"], schema_of["patients"])
-    stored = _phase({"patients": patients}, stored, folder, "clinical patients")
-    arows = admission_rows(staging["stage_admissions"],
+    stored, n_patients = _phase({"patients": patients}, stored, folder, "clinical patients")
+    arows = admission_rows(with_waiting("stage_admissions", {"unknown_patient": brought("patients", "patient_id", "PatientID")}),
                            stored["patients"].select(F.col("patient_id").alias("PatientID")))
     admissions = insert_if_absent(admission_table(arows.where(F.col("reason").isNull())),
                                   stored["admissions"], ["patient_id", "admission_id"],
                                   schema_of["admissions"])
-    stored = _phase({"admissions": admissions}, stored, folder, "clinical admissions")
+    stored, n_admissions = _phase({"admissions": admissions}, stored, folder, "clinical admissions")
 
     # Facts.  The lab rows, the largest table, are classified once and read twice.
-    drows = diagnosis_rows(staging["stage_diagnoses"], stored["admissions"])
-    lrows = materialize(lab_rows(staging["stage_labs"], stored["lab_tests"], stored["admissions"]), "lab-rows")
+    admitted = brought("admissions", "patient_id", "PatientID")
+    drows = diagnosis_rows(with_waiting("stage_diagnoses", {"unknown_admission": admitted}), stored["admissions"])
+    labs = with_waiting("stage_labs", {"unknown_admission": admitted, "unknown_test": brought("lab_tests", "lab_name", "LabName")})
+    lrows = materialize(lab_rows(labs, stored["lab_tests"], stored["admissions"], keep_unknown=True), "lab-rows")
     facts = {
         "admission_primary_diagnoses": insert_if_absent(
             diagnosis_table(drows.where(F.col("reason").isNull())),
@@ -422,7 +473,7 @@ def _insert(staging: Staging, stored: Tables, folder: str) -> None:
             ["patient_id", "admission_id", "lab_test_id", "lab_datetime"],
             schema_of["admission_lab_results"]),
     }
-    stored = _phase(facts, stored, folder, "clinical facts")
+    stored, n_facts = _phase(facts, stored, folder, "clinical facts")
 
     quarantine = reduce(DataFrame.unionByName, [
         rejected(prows, "stage_patients", staging["stage_patients"].columns),
@@ -431,8 +482,8 @@ def _insert(staging: Staging, stored: Tables, folder: str) -> None:
         rejected(lrows, "stage_labs", staging["stage_labs"].columns),
     ])
     # Insert-if-absent on the record, so a rerun adds no reject twice.
-    replace_table(insert_if_absent(quarantine, stored["quarantine"], QUARANTINE_KEY, QUARANTINE),
-                  f"{folder}/quarantine", QUARANTINE)
+    n_rejects = replace_table(insert_if_absent(quarantine, quarantined, QUARANTINE_KEY, QUARANTINE), f"{folder}/quarantine", QUARANTINE)
+    return n_lookups + n_patients + n_admissions + n_facts + n_rejects
 
 
 def table_counts(spark: SparkSession, home: str) -> DataFrame:
@@ -442,3 +493,15 @@ def table_counts(spark: SparkSession, home: str) -> DataFrame:
             F.lit(n).alias("table_name"), "row_count")
         for n in schemas.CLINICAL_ORDER
     ])
+
+
+def table_growth(spark: SparkSession, home: str, loads: int) -> DataFrame:
+    """Rows of each table after the first ``loads`` loads, those inserted since, and all rows now."""
+    folders = published(spark, home)[1]
+    before, since = _stored(spark, folders[:loads]), _stored(spark, folders[loads:])
+    counted = reduce(DataFrame.unionByName, [
+        part[n].agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("table_name"), F.lit(new).alias("new"), "n")
+        for n in schemas.CLINICAL_ORDER for new, part in ((False, before), (True, since))])
+    return counted.groupBy("table_name").agg(F.sum(F.when(~F.col("new"), F.col("n"))).alias("rows_before"),
+                                             F.sum(F.when(F.col("new"), F.col("n"))).alias("rows_inserted"),
+                                             F.sum("n").alias("rows_after"))

@@ -14,6 +14,9 @@ or is rejected with the first reason that would break the load:
                       admission does not load
 ``stage_labs``        for a row of a known test: ``unknown_admission``,
                       then ``bad_lab_value``, then ``missing_time``
+
+A row that is rejected only because its patient, admission or test is unknown waits: a later load tries it
+again once that one is known.
 """
 
 from __future__ import annotations
@@ -90,19 +93,22 @@ def diagnosis_rows(stage_diagnoses: DataFrame, admissions: DataFrame) -> DataFra
     ).drop("_adm")
 
 
-def lab_rows(stage_labs: DataFrame, lab_tests: DataFrame, admissions: DataFrame) -> DataFrame:
+def lab_rows(stage_labs: DataFrame, lab_tests: DataFrame, admissions: DataFrame,
+             keep_unknown: bool = False) -> DataFrame:
     """stage_labs rows of known tests, with ``lab_test_id``, ``admission_id`` and ``reason``.
 
     Rows whose name is blank or not a test are dropped by the load and are
-    not returned.  Tests are matched by exact name only.
+    not returned.  With ``keep_unknown``, those that name something which is no test yet are returned with
+    the reason ``unknown_test``.  Tests are matched by exact name only.
     """
     tests = lab_tests.select(F.col("lab_name").alias("LabName"), "lab_test_id")
-    known = dimension_join(stage_labs, tests, ["LabName"], "inner")
+    known = dimension_join(stage_labs.where(non_blank("LabName")), tests, ["LabName"], "left" if keep_unknown else "inner")
     rows = _with_admission(
         known, admissions, ["PatientID", "AdmissionID", "LabName", "LabDateTime", "src_file"]
     )
     reason = (
-        F.when(F.col("_adm").isNull(), "unknown_admission")
+        F.when(F.col("lab_test_id").isNull(), "unknown_test")
+        .when(F.col("_adm").isNull(), "unknown_admission")
         .when(~is_blank_or_number(F.col("LabValue")), "bad_lab_value")
         .when(F.col("LabDateTime").isNull(), "missing_time")
     )

@@ -20,4 +20,5 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
         return reader.option("pathGlobFilter", glob).parquet(folder)
-    return reader.parquet(table_path(folder, name))
+    # As a pattern the path may name a single file; Spark streams plain paths only from folders.
+    return reader.parquet(table_path(folder, f"{{{name}}}"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import schemas
+from tessera.operators.publish import published
 from tessera.plans.clinical.load import build_clinical, load_clinical, read_clinical, read_quarantine, stage_validation
 from tessera.sources.tsv import MissingColumnsError, stage_tsv
 
@@ -123,6 +124,42 @@ def test_incremental_load_keeps_stored_rows_and_ids(spark, staging, scratch_dir)
                 "stage_table")
 
 
+def test_waiting_rows_load_once_what_they_lacked_is_known(spark, staging, scratch_dir):
+    """Made-up drops in the wrong order: facts first, then the admission, the patient, and the test's unit."""
+    day, hour = dt.timedelta(days=1), dt.timedelta(hours=1)
+    drops = [
+        {"stage_diagnoses": [("W1", "01", "D1", "d", "diagnoses_20210101.tsv")],
+         "stage_labs": [("W1", "1", "CHEM: W", "1.25", "", T0, "labs_20210101.tsv"),  # neither test nor admission known
+                        ("W1", "1", "CHEM: V", "7", "g", T0, "labs_20210101.tsv"),
+                        ("W1", "1", "CHEM: V", "high", "g", T0 + hour, "labs_20210101.tsv"),
+                        ("W1", "1", "CHEM: NONE", "5", "", T0, "labs_20210101.tsv")]},
+        {"stage_admissions": [("W1", "1", T0, None, "admissions_20210102.tsv"), ("W1", "y", T0, None, "admissions_20210102.tsv")],
+         "stage_labs": [("W1", "1", "CHEM: V", "8", "g", T0, "labs_20210102.tsv")]},
+        {"stage_patients": [("W1", "Other", T0 - day, "White", "Single", "English", "1", "patients_20210103.tsv")]},
+        {"stage_labs": [("W1", "1", "CHEM: W", "2.5", "g", T0, "labs_20210104.tsv")]},
+    ]
+    frames = [{name: spark.createDataFrame(drop.get(name, []), schemas.INPUTS[name]) for name in staging} for drop in drops]
+    home = os.path.join(scratch_dir, "waiting")
+    ids = []
+    for frame in frames:
+        load_clinical(frame, home)
+        ids.append({r.lab_name: r.lab_test_id for r in read_clinical(spark, home)["lab_tests"].collect()})
+    assert all(before.items() <= after.items() for before, after in zip(ids, ids[1:]))
+    got = read_clinical(spark, home)
+    whole = {name: frames[0][name] for name in staging}
+    for frame in frames[1:]:
+        whole = {name: whole[name].unionByName(frame[name]) for name in staging}
+    want, _ = build_clinical(whole)
+    for name in ("admissions", "admission_primary_diagnoses"):
+        assert rows(got[name]) == rows(want[name])
+    values = {(r.lab_name, r.lab_value) for r in got["admission_lab_results"].join(got["lab_tests"], "lab_test_id").collect()}
+    assert values == {("CHEM: W", 1.25), ("CHEM: V", 7.0)}  # the earliest drop wins, though it waited
+    assert {r.reason: r.copies for r in read_quarantine(spark, home).collect()} == {"bad_lab_value": 1, "bad_admission_id": 1}
+    versions = published(spark, home)
+    load_clinical(whole, home)
+    assert published(spark, home) == versions  # nothing new, nothing published
+
+
 def test_named_tsv_reports_missing_columns_sorted(spark, tmp_path):
     path = tmp_path / "patients_20200101.tsv"
     # Made-up file with a byte-order mark, CRLF line ends and an extra column.

@@ -28,6 +28,18 @@ def test_versions_add_up_and_conflicts_fail(spark, scratch_dir):
     assert published(spark, home) == (3, [c])
 
 
+@pytest.mark.parametrize("left", [".half-written", "0000000002"])
+def test_a_stop_while_publishing_disturbs_nobody(spark, scratch_dir, left):
+    home = os.path.join(scratch_dir, "home")
+    a, b = new_folder(home), new_folder(home)
+    publish(spark, home, a, 0)
+    open(os.path.join(home, "_versions", left), "w").close()  # an empty file, as a writer leaves it that stops
+    version, folders = published(spark, home)
+    assert folders == [a]
+    publish(spark, home, b, version)
+    assert published(spark, home)[1] == [a, b]
+
+
 def _copy(scratch_dir, tables):
     """A folder of input tables that no other test has loaded."""
     folder = os.path.join(scratch_dir, "in")
