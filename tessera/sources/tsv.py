@@ -5,22 +5,20 @@ Two readers match the two ways extracts arrive:
 * ``scan_positional_tsv`` reads the wide sales extract, whose fields bind by
   position and whose header is skipped unread.  It yields the same columns
   as the ``order_extract`` table, including each line's file and line number.
-* ``scan_named_tsv`` reads clinical drops, whose columns bind by header name.
+* ``NamedFiles`` reads clinical drops, whose columns bind by header name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera import schemas
 from tessera.functions.text import strip_ws
-from tessera.operators.joins import dimension_join
-from tessera.operators.keys import dense_ids
+from tessera.sources.lines import numbered_lines, quoted_records, read_lines, survey
 
 
 class MissingColumnsError(ValueError):
@@ -33,73 +31,46 @@ def scan_positional_tsv(spark: SparkSession, paths: str | Sequence[str]) -> Data
     Blank lines are skipped (they still count for line numbers), the first
     non-blank line of each file is the header and is dropped, each line is
     stripped of outer white space and split at tabs.  Missing trailing
-    fields are NULL.  Files may be split across many tasks: line numbers
-    come from the position of each row inside its file split.
+    fields are NULL.  Large files are read by many tasks.
     """
-    raw = spark.read.text(paths).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    numbered = dense_ids(raw, ["_block", "_row"], "line_no", group_by=["_path"])
-    lines = numbered.withColumn("_line", strip_ws("value")).where(F.col("_line") != "")
-    header = lines.groupBy("_path").agg(F.min("line_no").alias("_header"))
-    body = dimension_join(lines, header, ["_path"], "inner", salt_by=["_block", "_row"]).where(
-        F.col("line_no") != F.col("_header"))
-    fields = F.split(F.col("_line"), "\t", -1)
-    return body.select(
-        "src_file",
-        "line_no",
-        *[F.get(fields, i).alias(name) for i, name in enumerate(schemas.EXTRACT_FIELDS)],
-    )
-
-
-def read_headers(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, list[str]]:
-    """The column names in the first line of each file, by file path.
-
-    Spark lists the files; of each only the first line is read.
-    """
-    jvm = spark._jvm
-    files = [r["path"] for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
-    headers = {}
-    for file in files:
-        path = jvm.org.apache.hadoop.fs.Path(file)
-        stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
-        try:
-            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
-        finally:
-            stream.close()
-        headers[file] = [name.strip('"') for name in line.lstrip("\ufeff").split("\t")]
-    return headers
-
-
-def missing_columns(headers: dict[str, list[str]], columns: Sequence[str]) -> dict[str, list[str]]:
-    """The files that lack any of ``columns``, and which ones, in code-point order."""
-    lacking = {file: sorted(set(columns) - set(header)) for file, header in headers.items()}
-    return {file: missing for file, missing in lacking.items() if missing}
-
-
-def scan_named_tsv(spark: SparkSession, headers: dict[str, list[str]], columns: Sequence[str]) -> DataFrame:
-    """Read headed TSV files, each by its own header, and pick ``columns`` by name (extra columns are ignored).
-
-    ``headers`` comes from ``read_headers``.  Files with equal headers are read together.  UTF-8 with an optional
-    byte-order mark, CRLF or LF line ends; a quoted field may hold tabs, line breaks and doubled quotes, so a file
-    is read by one task.  Every column is read as text, and an empty one is NULL.
+    fields = F.split(strip_ws("value"), "\t", -1)
+    return numbered_lines(spark, paths).select("src_file", "line_no", fields.alias("_fields")).where(
+        (F.size("_fields") > 1) | (F.get("_fields", F.lit(0)) != "")).select(
+        "src_file", "line_no", *[F.get("_fields", F.lit(i)).alias(name) for i, name in enumerate(schemas.EXTRACT_FIELDS)])
+
+
+def header_names(header: str) -> list[str]:
+    """The column names of a header line, without a byte-order mark or quotes."""
+    return [name.strip('"') for name in header.lstrip("﻿").rstrip("\r").split("\t")]
+
+
+@dataclass(frozen=True)
+class NamedFiles:
+    """Headed TSV files, each read by its own header.
+
+    ``files`` has one row for each file: ``path``, ``src_file`` and ``missing_columns`` (those of the wanted ones that it lacks, in
+    code-point order).  ``rows`` holds the wanted columns, as text, and ``src_file`` of the rows of all files that lack none.
     """
-    alike: dict[tuple[str, ...], list[str]] = {}
-    for file, header in headers.items():
-        alike.setdefault(tuple(header), []).append(file)
-    empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*columns, "src_file"]))
-    parts = []
-    for header, files in alike.items():
-        # Places name the columns, so that extra columns may have any name.
-        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
-        rows = spark.read.csv(files, schema=schema, sep="\t", header=True, quote='"', escape='"', encoding="UTF-8", multiLine=True)
-        parts.append(rows.select(*[F.col(f"c{header.index(c)}").alias(c) for c in columns],
-                                 F.col("_metadata.file_name").alias("src_file")))
-    return reduce(DataFrame.unionByName, parts, empty)
+
+    files: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> NamedFiles:
+        """Read UTF-8 files with an optional byte-order mark and LF or CRLF line ends.
+
+        Order of columns and extra ones do not matter.  A quoted field may hold tabs, line breaks and doubled quotes; other fields hold
+        no quotes.  Large files are read by many tasks.  An empty field is NULL, and a file
+        without any content is passed over.
+        """
+        lines = read_lines(spark, paths, line_end="\n")
+        surveyed = survey(lines)
+        headers = [r["header"] for r in surveyed.select("header").distinct().collect()]  # files of one kind share theirs
+        lacking = {h: sorted(set(columns) - set(header_names(h))) for h in headers}
+        places = {h: [header_names(h).index(c) for c in columns] for h in headers if not lacking[h]}
+        found = spark.createDataFrame(list(lacking.items()), "header string, missing_columns array<string>")
+        files = surveyed.where("block = 0").join(F.broadcast(found), "header").select("path", "src_file", "missing_columns")
+        return cls(files, quoted_records(lines, surveyed, columns, places))
 
 
 def typed(rows: DataFrame, table: str) -> DataFrame:
@@ -117,8 +88,8 @@ def stage_tsv(spark: SparkSession, paths: str | Sequence[str], table: str) -> Da
 
     A file that lacks a column stops the step, naming it.  ``src_file`` is the name of the drop file each row came from.
     """
-    headers = read_headers(spark, paths)
-    missing = missing_columns(headers, staged_columns(table))
+    read = NamedFiles.read(spark, paths, staged_columns(table))
+    missing = read.files.where(F.size("missing_columns") > 0).orderBy("path").limit(5).collect()
     if missing:
-        raise MissingColumnsError("; ".join(f"{file} is missing columns: {', '.join(names)}" for file, names in missing.items()))
-    return typed(scan_named_tsv(spark, headers, staged_columns(table)), table)
+        raise MissingColumnsError("; ".join(f"{r['path']} is missing columns: {', '.join(r['missing_columns'])}" for r in missing))
+    return typed(read.rows, table)

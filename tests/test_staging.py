@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tessera.jobs import clinical, sales
-from tessera.sources.staging import stage_clinical, stage_extract
+from tessera.sources.staging import stage_clinical, stage_complete_files, stage_extract
 from tessera.sources.tsv import MissingColumnsError, stage_tsv
 
 # Made-up drop files: a header, CRLF line ends and a byte-order mark.
@@ -67,3 +67,17 @@ def test_each_file_is_read_by_its_own_header(spark, scratch_dir):
     third = _write(scratch_dir, "diagnoses_20200103.tsv", "PatientID\tPrimaryDiagnosisCode\nP3\tC03\n")
     with pytest.raises(MissingColumnsError, match="20200103.tsv is missing columns: AdmissionID, PrimaryDiagnosisDescription"):
         stage_tsv(spark, [first, second, third], "stage_diagnoses")
+
+
+def test_incomplete_files_do_not_stop_the_others(spark, scratch_dir):
+    raw, source = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "in")
+    os.makedirs(raw)
+    _write(raw, "admissions_20200102.tsv", ADMISSIONS)
+    # Made-up second file without two of the columns, and a third without rows.
+    _write(raw, "admissions_20200103.tsv", "PatientID\tAdmissionStartDate\nP3\t2020-01-01 08:00:00\n")
+    _write(raw, "admissions_20200104.tsv", ADMISSIONS.split("\r\n")[0])
+    got = {tuple(r[1:2]): tuple(r[2:]) for r in stage_complete_files(spark, {"stage_admissions": raw}, source).collect()}
+    assert got == {("admissions_20200102.tsv",): ([], 2, 2), ("admissions_20200103.tsv",): (["AdmissionEndDate", "AdmissionID"], 0, 0),
+                   ("admissions_20200104.tsv",): ([], 0, 0)}
+    staged = spark.read.parquet(f"{source}/stage_admissions.parquet")
+    assert {r.PatientID for r in staged.collect()} == {"P1", "P2"} and dict(staged.dtypes)["AdmissionStartDate"] == "timestamp_ntz"
