@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import dimension_join
 from tessera.operators.keys import materialize
 
 
@@ -13,18 +14,19 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b`` of one orderable type.  In each round every node hands its
     larger neighbours, and then its smaller ones, to the smallest node it knows; long chains halve each
-    time.  Links stay a table throughout; nulls and links of a node with itself are left out.
+    time.  Links stay a table throughout, and those of one node are dealt over many tasks; nulls and links of a node with
+    itself are left out.
     """
     links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = None
     while True:
         both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = dimension_join(both.where("b > a"), least, ["a"], salt_by=["b"]).select(F.col("b").alias("a"), F.col("m").alias("b"))
         # Every node keeps a link to the smallest it knows, as the ones above may have gone.
         larger = larger.union(least.where("m <> a").select("a", F.col("m").alias("b"))).distinct()
         down = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(down, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
+        smaller = dimension_join(larger, down, ["a"], salt_by=["b"]).select(F.col("b").alias("a"), F.col("m").alias("b")).union(
             down.select("a", F.col("m").alias("b"))).where("a <> b").distinct()
         links = materialize(smaller, "links")
         found = links.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()

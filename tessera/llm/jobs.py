@@ -107,10 +107,7 @@ def select_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near duplicates of every document, and whether it is the one to keep."""
-    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
-    classes = order_minhash.near_duplicates(docs)
-    return docs.select("doc_id", order_minhash.text_digest().alias("copy")).join(classes, "copy").select(
-        "doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    return order_minhash.near_duplicates(_table(spark, source_dir, "documents")).select("doc_id", "class_id", "kept")
 
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

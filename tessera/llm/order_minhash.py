@@ -1,9 +1,9 @@
 """Near-duplicate documents by order min-hash.
 
-A text is the row of its overlapping five-word shingles, each labelled with its occurrence number.
-One sample takes the three shingles with the smallest hashes and keeps them in text order; texts that
-agree in one of several samples are candidates.  A banded alignment of the shingles then
-decides: the share of shingles that both texts have in the same order must be 0.8 or more.
+A text is its row of words.  Each run of three words gets its occurrence number.  One sample takes the three
+of them with the smallest hashes and keeps them in text order; texts that agree in one of several samples are candidates.  A
+banded alignment of the words then decides: of all words of both texts, the share that stands in both in the same order
+must be 0.8 or more.  So one word in ten may be replaced.
 """
 
 from __future__ import annotations
@@ -13,36 +13,37 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.arrays import chunks, mix, spans, words
 from tessera.llm.graph import components
+from tessera.operators.joins import dimension_join
 from tessera.operators.keys import materialize
 
-WIDTH, SIMILARITY = 5, 0.8
-_SAMPLES, _TAKEN = 16, 3  # texts of similarity 0.8 agree in one sample with a chance of 0.5, in none with 1 in 100,000
+WIDTH, SIMILARITY = 3, 0.8
+_SAMPLES, _TAKEN = 20, 3  # long texts with one word in ten replaced agree in no sample with a chance of 1 in 60
 _GROUP = 2000  # texts of one sample that one task compares with each other
 
 
-def shingles(texts: Sequence[str], width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
-    """Labelled hashes of all shingles of whole texts, and their number in each text.
+def labelled_runs(word: np.ndarray, counts: np.ndarray, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """Labelled hashes of all runs of ``width`` words, and their number in each text.
 
-    A text of fewer words than ``width`` is one shingle; one without words has none.
+    ``word`` holds the hashed words of all texts, ``counts`` how many each has.  A text of fewer words than ``width``
+    is one run; one without words has none.
     """
-    word, counts = words(texts)
     starts = np.cumsum(counts) - counts
     number = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
     first = spans(starts, number)
-    owner = np.repeat(np.arange(len(texts)), number)
+    owner = np.repeat(np.arange(len(counts)), number)
     end = (starts + counts)[owner]
     hashes = np.zeros(len(first), np.uint64)
     for i in range(width):
         inside = first + i < end
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
-        hashes[inside] += word[first[inside] + i]
+        hashes[inside] += word[first[inside] + i].astype(np.uint64)
     hashes = mix(hashes)
-    # Label repeated shingles of a text with 1, 2, ... in text order.
+    # Label repeated runs of a text with 1, 2, ... in text order.
     own = mix(hashes + owner.astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
     order = np.argsort(own, kind="stable")
     same = np.zeros(len(order), bool)
@@ -55,7 +56,7 @@ def shingles(texts: Sequence[str], width: int = WIDTH) -> tuple[np.ndarray, np.n
 
 
 def sketches(hashes: np.ndarray, number: np.ndarray) -> np.ndarray:
-    """One key for each text and sample, from the order-keeping smallest shingles; all texts need a shingle."""
+    """One key for each text and sample, from the order-keeping smallest runs of words; all texts need a word."""
     texts = len(number)
     owner = np.repeat(np.arange(texts), number)
     out = np.empty((texts, _SAMPLES), np.uint64)
@@ -80,66 +81,98 @@ def sketches(hashes: np.ndarray, number: np.ndarray) -> np.ndarray:
     return out
 
 
+def least_aligned(a: int, b: int, similarity: float) -> float:
+    """How many words texts of ``a`` and ``b`` words must have in common, in order."""
+    return similarity / (1 + similarity) * (a + b) - 1e-9
+
+
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
-    """Whether enough shingles of two texts (labelled, so none repeats) align in order within a band.
+    """Whether enough words of two texts align in order within a band.
 
-    Similarity is the aligned number over that of all shingles of both.  The band is as wide as
-    the number of gaps that the threshold allows.
+    Similarity is the aligned number over that of all words of both.  The band is as wide as the number of gaps that the
+    threshold allows, so no alignment that is good enough leaves it.
     """
-    least = similarity / (1 + similarity) * (len(a) + len(b)) - 1e-9
+    least = least_aligned(len(a), len(b), similarity)
     if min(len(a), len(b)) < least:
         return False
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = len(a) + len(b) - 2 * least
-    near = np.abs(i - j) <= band
-    i, j = i[near], j[near]
-    if len(i) < least:
-        return False
-    j = j[np.argsort(i)]
-    if (j[1:] > j[:-1]).all():
+    short = min(len(a), len(b))
+    differ = np.flatnonzero(a[:short] != b[:short])
+    start = int(differ[0]) if len(differ) else short
+    short -= start
+    differ = np.flatnonzero(a[len(a) - short:][::-1] != b[len(b) - short:][::-1])
+    end = int(differ[0]) if len(differ) else short
+    same = start + end  # words that agree at either end are part of a best alignment
+    if same >= least:
         return True
-    tails: list[int] = []  # the longest rising row of places
-    for x in j.tolist():
-        at = bisect_left(tails, x)
-        tails[at:at + 1] = [x]
-    return len(tails) >= least
+    band = int(len(a) + len(b) - 2 * least) + 1
+    return same + _common(a[start:len(a) - end], b[start:len(b) - end], band, least - same) >= least
+
+
+def _common(a: np.ndarray, b: np.ndarray, band: int, least: float) -> int:
+    """Length of the longest common subsequence of words at most ``band`` places apart, or less than ``least``.
+
+    One bit for each word of ``a`` tells where the length grows; adding the places of the next word of ``b`` moves these bits, for the whole band at once.
+    """
+    values, first, count = np.unique(a, return_index=True, return_counts=True)
+    at = np.minimum(np.searchsorted(values, b), len(values) - 1) if len(values) else np.zeros(len(b), int)
+    known = values[at] == b if len(values) else np.zeros(len(b), bool)
+    if known.sum() < least:
+        return 0
+    places = np.argsort(a, kind="stable")
+    begin = np.cumsum(count) - count
+    masks: dict[int, int] = {}
+    full = (1 << len(a)) - 1
+    grown = full
+    left = int(known.sum())  # words of b that can still add one
+    for j in np.flatnonzero(known).tolist():
+        code = int(at[j])
+        if code not in masks:
+            bits = np.zeros(len(a) // 8 + 1, np.uint8)
+            own = places[begin[code]:begin[code] + count[code]]
+            np.bitwise_or.at(bits, own // 8, (1 << (own % 8)).astype(np.uint8))
+            masks[code] = int.from_bytes(bits.tobytes(), "little")
+        mask = masks[code]
+        if count[code] > 1 or abs(int(first[code]) - j) > band:
+            low = max(j - band, 0)
+            mask = mask >> low << low & (1 << j + band + 1) - 1
+        hit = grown & mask
+        grown = (grown + hit | grown - hit) & full
+        left -= 1
+        if left % 256 == 0 and len(a) - grown.bit_count() + left < least:
+            return 0
+    return len(a) - grown.bit_count()
 
 
 def link_group(rows: Sequence[np.ndarray], side: np.ndarray, similarity: float) -> list[tuple[int, int]]:
-    """Links that join all similar texts of a group: at most one for each text.
+    """Links that join all similar texts of a group, each a row of hashed words: at most one link for each text.
 
     ``side`` is 0 or 1.  If both occur, only texts of different sides are compared.  Texts already joined are
     not compared again, so large groups of copies cost little.
     """
-    root = list(range(len(rows)))
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    links = []
     if len(rows) == 2:
         return [(0, 1)] if aligned(rows[0], rows[1], similarity) else []
     size = np.array([len(r) for r in rows])
-    owner = np.repeat(np.arange(len(rows)), size)
-    flat = np.concatenate(rows)
+    flat, number = labelled_runs(np.concatenate(rows), size)
+    owner = np.repeat(np.arange(len(rows)), number)
     order = np.argsort(flat, kind="stable")
     new = np.r_[True, flat[order[1:]] != flat[order[:-1]]]
     group = np.cumsum(new) - 1
     begin, count = np.flatnonzero(new), np.bincount(group)
-    holder = owner[order]  # the texts of each shingle, in order
+    holder = owner[order]  # the texts of each run, in order
     code = np.empty(len(flat), np.int64)
     code[order] = group
-    offset = np.r_[0, np.cumsum(size)]
+    offset = np.r_[0, np.cumsum(number)]
     two = side.any() and not side.all()
     label = np.arange(len(rows))
+    links = []
     for x in range(1, len(rows)):
         own = code[offset[x]:offset[x + 1]]
         own = own[count[own] > 1]
         shared = np.bincount(holder[spans(begin[own], count[own])], minlength=len(rows))[:x]
-        enough = shared >= similarity / (1 + similarity) * (size[:x] + size[x]) - 1e-9
+        # A word of x without a partner spoils up to WIDTH runs of x, and one of the other text, put in between, one less.
+        least = least_aligned(size[:x], size[x], similarity)
+        enough = shared >= number[x] - WIDTH * (size[x] - least) - (WIDTH - 1) * (size[:x] - least)
+        enough &= np.minimum(size[:x], size[x]) >= least
         if two:
             enough &= side[:x] != side[x]
         candidates = np.flatnonzero(enough)
@@ -159,93 +192,117 @@ def _sketch(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for a, b in chunks(texts):
-                hashes, number = shingles(texts[a:b])
-                some = number > 0
+                word, counts = words(texts[a:b])
+                some = counts > 0
                 keys = np.zeros((b - a, _SAMPLES), np.uint64)
                 if some.any():
+                    hashes, number = labelled_runs(word, counts)
                     keys[some] = sketches(hashes, number[some])
-                short, ends = (hashes >> np.uint64(32)).astype("<u4"), np.cumsum(number)
+                short, ends = (word >> np.uint64(32)).astype("<u4"), np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(a, b - a), batch.column("copy").slice(a, b - a),
-                     pa.array([short[e - n:e].tobytes() for n, e in zip(number, ends)], pa.binary()),
+                     pa.array([short[e - n:e].tobytes() for n, e in zip(counts, ends)], pa.binary()),
                      pa.array([k.tolist() if s else [] for k, s in zip(keys.view(np.int64), some)], pa.list_(pa.int64()))],
-                    names=["doc_id", "copy", "shingles", "keys"])
+                    names=["doc_id", "copy", "words", "keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", text_digest().alias("copy")).mapInArrow(
-        run, f"doc_id {kind}, copy string, shingles binary, keys array<long>")
+        run, f"doc_id {kind}, copy string, words binary, keys array<long>")
 
 
-def text_digest():
+def text_digest() -> Column:
     """What equal texts share; a null text counts as empty."""
     return F.md5(F.coalesce("text", F.lit("")).cast("binary"))
 
 
-def _compared(groups: DataFrame, similarity: float) -> DataFrame:
-    """Links within each group of rows with the same ``key`` and ``block``; rows come sorted by them."""
+def _compared(members: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` within each group of ``members`` (``key``, ``block``, ``row``, ``side``), and the group's ``key``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, names, rows, sides = None, [], [], []
+        group, names, texts, sides = None, [], [], []
 
         def done() -> pa.RecordBatch:
-            # Labels of repeated shingles were hashed to 32 bits, where two may meet.
-            links = link_group(rows, np.array(sides), similarity) if len(rows) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([names[x] for x, _ in links], pa.string()),
-                                               pa.array([names[y] for _, y in links], pa.string())], names=["a", "b"])
+            links = link_group(texts, np.array(sides), similarity) if len(texts) > 1 else []
+            return pa.RecordBatch.from_arrays(
+                [pa.array([group[0] if group else 0] * len(links), pa.int64()), pa.array([names[x] for x, _ in links], pa.int64()),
+                 pa.array([names[y] for _, y in links], pa.int64())], names=["key", "a", "b"])
 
         for batch in batches:
-            for this, block, copy, side, data in zip(*(
-                    batch.column(c).to_pylist() for c in ("key", "block", "copy", "side", "shingles"))):
-                if (this, block) != key:
-                    if len(rows) > 1:
+            for key, block, row, side, data in zip(*(batch.column(c).to_pylist() for c in ("key", "block", "row", "side", "words"))):
+                if (key, block) != group:
+                    if len(texts) > 1:
                         yield done()
-                    key, names, rows, sides = (this, block), [], [], []
-                if not names or names[-1] != copy:
-                    names.append(copy)
-                    rows.append(np.frombuffer(data, "<u4"))
-                    sides.append(side)
+                    group, names, texts, sides = (key, block), [], [], []
+                names.append(row)
+                texts.append(np.frombuffer(data, "<u4"))
+                sides.append(side)
         yield done()
 
-    return groups.mapInArrow(run, "a string, b string")
+    groups = members.join(rows.select("row", "words"), "row").select("key", "block", "row", "side", "words")
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return groups.repartition(4 * parts, "key", "block").sortWithinPartitions("key", "block", "row").mapInArrow(
+        run, "key long, a long, b long")
+
+
+def _large_groups(members: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """Links within groups that are too large for one task; ``members`` has ``key``, ``row`` and ``blocks``.
+
+    A large group is mostly one text in many versions.  So all its texts first meet one of them, block by block.  Those that are
+    like it are joined with that; only texts that are left over then meet all others of the group.
+    """
+    members = members.withColumn("own", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    first = members.groupBy("key", "blocks").agg(F.min("row").alias("row")).select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "row", F.lit(0).alias("side"))
+    others = members.select("key", F.col("own").alias("block"), "row", F.lit(1).alias("side"))
+    joined = materialize(_compared(first.unionByName(others), rows, similarity), "links")
+    met = joined.select("key", F.col("a").alias("row")).union(joined.select("key", F.col("b").alias("row"))).distinct()
+    left = materialize(members.join(met, ["key", "row"], "left_anti"), "left-over")
+    many = left.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / _GROUP).cast("int").alias("parts"))
+    # Every block of the group meets every part of what is left over.
+    with_parts = members.join(many, "key").select(
+        "key", "own", "row", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("side"))
+    dealt = left.join(many, "key").select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("own"), "row",
+        F.pmod(F.xxhash64("row", F.lit(1)), F.col("parts")).cast("int").alias("part"), F.lit(1).alias("side"))
+    every = with_parts.unionByName(dealt).withColumn("block", F.col("own") * 100_000 + F.col("part"))
+    return joined.unionByName(_compared(every, rows, similarity))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Classes of equal and similar texts: ``copy`` (digest of a text), ``class_copy`` (of its class), ``class_id``.
+    """Classes of equal and similar texts, one row for each row of ``docs`` (``doc_id``, ``text``).
 
-    One row per different text of ``docs`` (``doc_id``, ``text``).  ``class_id`` is the smallest ``doc_id`` of the class.  Two texts
-    are in one class if a chain of similar texts joins them.  Null and empty texts are equal; texts without words are similar only to
-    equal ones.
+    Returns ``doc_id``, ``copy`` (digest of the text), ``class_id`` (the smallest ``doc_id`` of the class) and ``kept``, which is true for exactly one row
+    of each class: one with that ``doc_id``.  A class without any ``doc_id`` has a null ``class_id`` and keeps one row too.
+    Two texts are in one class if a chain of similar texts joins them.  Null and empty texts are equal; texts without words are
+    similar only to equal ones.
     """
-    spark = docs.sparkSession
     rows = materialize(_sketch(docs).withColumn("row", F.monotonically_increasing_id()), "sketches")
     # One row stands for each text; doc_id cannot name it, as it may be null or repeated.
-    copies = rows.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("keys").alias("keys"))
-    keyed = materialize(copies.select("copy", "row", F.explode("keys").alias("key")), "keys")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    copies = materialize(rows.groupBy("copy").agg(best.alias("best"), F.first("keys").alias("keys")), "copies")
+    keyed = materialize(copies.select("best.row", F.explode("keys").alias("key")), "keys")
     # Samples that hold the same texts would repeat the same comparisons: one of them is enough.
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("copy").cast("decimal(38,0)")).alias("texts")).where(
-        "n > 1").groupBy("n", "texts").agg(F.min("key").alias("key"))
-    # A large group is dealt into blocks, and every two blocks meet in one task.
-    blocks = F.ceil(F.col("n") / _GROUP).cast("int")
-    own = F.pmod(F.xxhash64("copy"), F.col("blocks")).cast("int")
-    members = keyed.join(shared.select("key", blocks.alias("blocks")), "key").withColumn("own", own).select(
-        "key", "copy", "row", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "key", "copy", "row", (F.least("own", "other") * 100_000 + F.greatest("own", "other")).alias("block"),
-        (F.col("own") > F.col("other")).cast("int").alias("side"))
-    groups = members.join(rows.select("row", "shingles"), "row").select("key", "block", "copy", "side", "shingles")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = _compared(groups.repartition(4 * parts, "key", "block").sortWithinPartitions("key", "block", "copy"), similarity)
-    joined = components(links)
-    classes = copies.select("copy", "doc_id").join(joined, F.col("copy") == F.col("node"), "left").select(
-        "copy", "doc_id", F.coalesce("component", "copy").alias("class_copy"))
-    first = classes.groupBy("class_copy").agg(F.min("doc_id").alias("class_id"))
-    return materialize(classes.drop("doc_id").join(first, "class_copy"), "classes")
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("texts")).where(
+        "n > 1").groupBy("n", "texts").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / _GROUP).cast("int").alias("blocks"))
+    members = materialize(keyed.join(shared, "key"), "members")
+    links = _compared(members.where("blocks = 1").select("key", F.lit(0).alias("block"), "row", F.lit(0).alias("side")), rows, similarity)
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        links = links.unionByName(_large_groups(large, rows, similarity))
+    named = copies.select("copy", "best").join(components(links.select("a", "b")), F.col("best.row") == F.col("node"), "left").select(
+        "copy", "best", F.coalesce("component", "best.row").alias("class"))
+    classes = named.groupBy("class").agg(F.min("best").alias("best"))
+    named = materialize(named.select("copy", "class").join(classes, "class").select("copy", "best"), "classes")
+    return dimension_join(rows.select("doc_id", "copy", "row"), named, ["copy"], salt_by=["row"]).select(
+        "doc_id", "copy", F.col("best.doc_id").alias("class_id"), (F.col("row") == F.col("best.row")).alias("kept"))
 
 
 def keep_one(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` without near duplicates: one row of each class stays, with all its columns.
 
-    It has the text whose digest names the class.  Among rows with that text any may stay.
+    It has the text of the class's row with the smallest ``doc_id``.  Among rows with that text any may stay.
     """
-    classes = near_duplicates(docs, similarity)
-    named = classes.where("copy = class_copy").select(F.col("copy").alias("_copy"))
-    return docs.withColumn("_copy", text_digest()).join(named, "_copy", "left_semi").dropDuplicates(["_copy"]).drop("_copy")
+    kept = near_duplicates(docs, similarity).where("kept").select("copy")
+    # Copies of a text are thinned out in every task before they meet, however many there are.
+    one = docs.select(text_digest().alias("copy"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")).dropDuplicates(["copy"])
+    return one.join(kept, "copy", "left_semi").select("doc.*")

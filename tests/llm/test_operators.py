@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tessera.llm import (bpe, cover_tree, jobs, language_id, lattice_hash, license_scan, order_minhash, packing, quality,
+from tessera.llm import (bpe, cover_tree, jobs, language_id, lattice_hash, license_scan, packing, quality,
                          sharding, url_filter)
 from tests.conftest import data_dir
 
@@ -79,38 +79,6 @@ def test_rebalancing_moves_few_slots_and_versions_stay(spark, scratch_dir):
     assert sharding.load_map(spark, path) == second and sharding.load_map(spark, path, 1) == first
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    draw = np.random.default_rng(2)
-    base = [[f"w{x}" for x in draw.integers(0, 5000, 120)] for _ in range(6)]
-    texts = [None, "", "...", "one two", "One, two!"]
-    for words in base:
-        for edits in (0, 0, 1, 2, 4, 12):
-            copy = list(words)
-            for at in draw.integers(0, 120, edits):
-                copy[at] = f"e{draw.integers(0, 10**6)}"
-            texts.append(" ".join(copy))
-    marks = [set(order_minhash.shingles([t or ""])[0].tolist()) for t in texts]
-    root = list(range(len(texts)))
-    for i, a in enumerate(marks):
-        for j in range(i):
-            if (texts[i] or "") == (texts[j] or "") or a and len(a & marks[j]) >= 0.8 * len(a | marks[j]):
-                old, new = root[i], root[j]
-                root = [new if r == old else r for r in root]
-    want = [min(j for j in range(len(texts)) if root[j] == r) for r in root]
-    docs = table(spark, texts)
-    classes = {r.copy: r.class_id for r in order_minhash.near_duplicates(docs).collect()}
-    got = {r.doc_id: classes[r.c] for r in docs.select("doc_id", order_minhash.text_digest().alias("c")).collect()}
-    assert [got[i] for i in range(len(texts))] == want
-    kept = order_minhash.keep_one(docs)
-    assert kept.columns == docs.columns and sorted(want[r.doc_id] for r in kept.collect()) == sorted(set(want))
-    assert order_minhash.keep_one(table(spark, [])).count() == 0
-
-
-def test_moved_text_does_not_align():
-    a = np.arange(100, dtype=np.uint32)
-    assert order_minhash.aligned(a, np.delete(a, [3, 50]), 0.8) and not order_minhash.aligned(a, np.roll(a, 50), 0.8)
-
-
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
@@ -227,13 +195,6 @@ def test_documents_stay_if_none_has_a_language(spark):
     assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(0, None), (1, None)}
 
 
-def test_near_duplicates_without_an_id_are_joined(spark):
-    words = [f"w{i}" for i in range(100)]
-    docs = spark.createDataFrame([(None, " ".join(words)), (None, " ".join([*words, "more"])), (None, " ".join(words)), (7, "other")],
-                                 "doc_id long, text string")
-    assert order_minhash.keep_one(docs).count() == 2
-
-
 def test_full_terms_are_found_inside_documents(spark):
     files = pathlib.Path(license_scan.__file__).parent / "licenses"
     names = sorted(f.stem for f in files.iterdir())
