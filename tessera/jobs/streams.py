@@ -37,7 +37,7 @@ def stream_extract_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clinical_labs_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     t = clinical_warehouse(spark, source_dir)
-    home = _home(spark, source_dir, "stage_labs", "lab_results")
+    home = _home(spark, source_dir, "stage_labs", "lab_results_by_patient")
     query = start_lab_results(stream_table(spark, source_dir, "stage_labs"), t["lab_tests"],
                               t["admissions"], f"{home}/results", f"{home}/quarantine",
                               f"{home}/_checkpoint", available_now=True)
@@ -46,8 +46,7 @@ def clinical_labs_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_hourly_lab_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    home = _home(spark, source_dir, "stage_labs", "hourly_lab_counts")
-    query = start_hourly_lab_counts(stream_table(spark, source_dir, "stage_labs"),
-                                    f"{home}/counts", f"{home}/_checkpoint", available_now=True)
+    home = _home(spark, source_dir, "stage_labs", "hourly_lab_state")
+    query = start_hourly_lab_counts(stream_table(spark, source_dir, "stage_labs"), f"{home}/_checkpoint", available_now=True)
     query.awaitTermination()
-    return read_hourly_lab_counts(spark, f"{home}/counts")
+    return read_hourly_lab_counts(spark, f"{home}/_checkpoint")

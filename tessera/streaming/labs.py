@@ -1,15 +1,18 @@
 """Continuous loads of lab drops: result facts and hourly counts.
 
-Both sinks write each micro-batch into its own ``batch_id`` partition with
+Lab results are stored in buckets of patients, so a micro-batch looks for stored keys only in the
+buckets of its own patients.  In each bucket a batch writes its own ``batch_id`` partition with
 dynamic partition overwrite.  If a batch is replayed after a stop (Spark
 replays the last uncommitted batch), it replaces exactly what its first
 attempt wrote, so nothing is lost or stored twice.
+
+Hourly counts are the state of the stream itself, which Spark keeps beside the checkpoint and compacts.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +26,15 @@ from tessera.plans.clinical.staging import lab_rows
 
 LAB_KEY = ["patient_id", "admission_id", "lab_test_id", "lab_datetime"]
 RESULTS = schemas.CLINICAL["admission_lab_results"]
-RESULTS_BY_BATCH = T.StructType(RESULTS.fields + [T.StructField("batch_id", T.LongType())])
+RESULTS_BY_BATCH = T.StructType(RESULTS.fields + [T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+BUCKETS = 32
+#: What Spark says of a checkpoint without a finished batch.
+_NO_STATE = "STDS_COMMITTED_BATCH_UNAVAILABLE"
+
+
+def patient_bucket(patient_id: Column) -> Column:
+    """The bucket that holds a patient's results."""
+    return F.pmod(F.xxhash64(patient_id), F.lit(BUCKETS)).cast("int")
 
 
 def _start(df: DataFrame, handler, checkpoint_path: str, available_now: bool) -> StreamingQuery:
@@ -49,15 +60,13 @@ def start_lab_results(labs: DataFrame, lab_tests: DataFrame, admissions: DataFra
         rows = lab_rows(batch, lab_tests, admissions).persist()
         stored = read_table(spark, results_path, RESULTS_BY_BATCH)
         candidates = conform(lab_result_table(rows.where(F.col("reason").isNull())), RESULTS)
-        # Only stored keys of the patients in this batch can collide; the
-        # (small) set of those patients filters the stored keys before the
-        # anti-join shuffles them.
-        touched = candidates.select("patient_id").distinct()
-        earlier = (stored.where(F.col("batch_id") != F.lit(batch_id)).select(*LAB_KEY)
-                   .join(touched, "patient_id", "left_semi"))
-        fresh = candidates.join(earlier, LAB_KEY, "left_anti")
-        overwrite_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), results_path,
-                             ["batch_id"])
+        candidates = candidates.withColumn("bucket", patient_bucket(F.col("patient_id")))
+        # Only these buckets' folders are listed and read: one number for each of at most BUCKETS.
+        touched = [r["bucket"] for r in candidates.select("bucket").distinct().collect()]
+        earlier = stored.where(F.col("bucket").isin(touched) & (F.col("batch_id") != F.lit(batch_id))).select(*LAB_KEY)
+        fresh = candidates.join(earlier, LAB_KEY, "left_anti").select(*RESULTS.fieldNames(), "bucket", F.lit(batch_id).alias("batch_id"))
+        # One file for each bucket, or a few for one that holds much more than others.
+        overwrite_partitions(fresh.hint("rebalance", "bucket"), results_path, ["bucket", "batch_id"])
         bad = rejected(rows, "stage_labs", [c for c in batch.columns])
         overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_path,
                              ["batch_id"])  # a replayed batch replaces its own rejects
@@ -71,31 +80,24 @@ def read_lab_results(spark, results_path: str) -> DataFrame:
     return read_table(spark, results_path, RESULTS_BY_BATCH).select(*RESULTS.fieldNames())
 
 
-def start_hourly_lab_counts(labs: DataFrame, counts_path: str, checkpoint_path: str,
-                            available_now: bool = False) -> StreamingQuery:
+def start_hourly_lab_counts(labs: DataFrame, checkpoint_path: str, available_now: bool = False) -> StreamingQuery:
     """Count staged lab rows per test name and hour as drops stream in.
 
-    Every batch adds its own partial counts; a late row simply adds to its
-    (old) hour when the partials are summed, so no streaming state is kept
-    and lateness is unbounded.
+    A late row adds to its old hour, however late it is.  The state grows with the hours that hold results, not with
+    the rows or batches; for very large states choose Spark's RocksDB state store.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.where(non_blank("LabName") & F.col("LabDateTime").isNotNull()).groupBy(
-            F.col("LabName").alias("lab_name"), hour_start(F.col("LabDateTime")).alias(
-                "window_start")
-        ).agg(F.count(F.lit(1)).alias("n_rows"))
-        overwrite_partitions(partial.withColumn("batch_id", F.lit(batch_id)), counts_path,
-                             ["batch_id"])
-
-    return _start(labs, handle, checkpoint_path, available_now)
+    counts = labs.where(non_blank("LabName") & F.col("LabDateTime").isNotNull()).select(
+        F.col("LabName").alias("lab_name"), hour_start(F.col("LabDateTime")).alias("window_start")).groupBy("lab_name", "window_start").count()
+    writer = counts.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint_path)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_hourly_lab_counts(spark, counts_path: str) -> DataFrame:
-    """Current hourly counts: the partial counts of all batches summed."""
-    schema = "lab_name string, window_start timestamp_ntz, n_rows bigint, batch_id long"
+def read_hourly_lab_counts(spark: SparkSession, checkpoint_path: str) -> DataFrame:
+    """The hourly counts as of the last finished batch."""
     try:
-        partials = spark.read.schema(schema).parquet(counts_path)
-    except AnalysisException:
-        partials = spark.createDataFrame([], schema)
-    return partials.groupBy("lab_name", "window_start").agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"))
+        state = spark.read.format("statestore").load(checkpoint_path)
+    except PySparkException as error:
+        if error.getCondition() != _NO_STATE:
+            raise
+        return spark.createDataFrame([], "lab_name string, window_start timestamp_ntz, n_rows bigint")
+    return state.select("key.lab_name", "key.window_start", F.col("value.count").alias("n_rows"))

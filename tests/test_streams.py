@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tessera.jobs import clinical, sales, streams
 from tessera.plans.clinical.load import build_clinical
 from tessera.plans.clinical.warehouse import read_staging
 from tessera.plans.sales.extract import validate_extract
@@ -79,6 +80,7 @@ def test_lab_stream_equals_batch_load(spark, scratch_dir):
                               lab_tests, admissions, results, os.path.join(scratch_dir, "rej"),
                               os.path.join(scratch_dir, "ckpt"), available_now=True)
         q.awaitTermination()
+    assert {name.split("=")[0] for name in os.listdir(results) if "=" in name} == {"bucket"}
     got = read_lab_results(spark, results)
     assert _rows(got) == _rows(tables["admission_lab_results"])
 
@@ -90,14 +92,35 @@ def test_hourly_counts_add_late_rows(spark, scratch_dir):
     pieces = _drop_files(labs, os.path.join(scratch_dir, "pieces"), 3, "src_file")
     incoming = os.path.join(scratch_dir, "incoming")
     os.makedirs(incoming)
-    counts = os.path.join(scratch_dir, "counts")
+    checkpoint = os.path.join(scratch_dir, "ckpt")
     for piece in pieces:
         _arrive(spark, piece, incoming, "stage_labs")
         q = start_hourly_lab_counts(stream_table(spark, incoming, "stage_labs", glob="*.parquet"),
-                                    counts, os.path.join(scratch_dir, "ckpt"), available_now=True)
+                                    checkpoint, available_now=True)
         q.awaitTermination()
     expect = labs.where((F.col("LabName") != "") & F.col("LabDateTime").isNotNull()).groupBy(
         F.col("LabName").alias("lab_name"),
         F.date_trunc("hour", F.col("LabDateTime")).cast("timestamp_ntz").alias("window_start"),
     ).agg(F.count(F.lit(1)).alias("n_rows"))
-    assert _rows(read_hourly_lab_counts(spark, counts)) == _rows(expect)
+    assert _rows(read_hourly_lab_counts(spark, checkpoint)) == _rows(expect)
+
+
+def test_jobs_stream_tables_of_one_file_and_of_many(spark, scratch_dir):
+    """The streams end with what the batch jobs find, whether a table is a file or a folder of files."""
+    tables = ["order_extract", "stage_patients", "stage_admissions", "stage_diagnoses", "stage_labs"]
+    for name in tables:
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    found = []
+    for folder in (data_dir("sf0.001"), scratch_dir):
+        assert _rows(streams.stream_extract_validate(spark, folder)) == _rows(sales.sales_extract_validate(spark, folder))
+        assert _rows(streams.clinical_labs_stream(spark, folder)) == _rows(clinical.clinical_lab_results(spark, folder))
+        found.append(_rows(streams.stream_hourly_lab_counts(spark, folder)))
+        assert _rows(streams.stream_hourly_lab_counts(spark, folder)) == found[-1]  # a second run counts nothing twice
+    assert found[0] == found[1] and sum(r[2] for r in found[0]) == spark.read.parquet(f"{scratch_dir}/stage_labs.parquet").where(
+        "LabName <> '' and LabDateTime is not null").count()
+
+
+def test_a_stream_without_files_has_no_counts(spark, scratch_dir):
+    query = start_hourly_lab_counts(stream_table(spark, scratch_dir, "stage_labs", glob="*.parquet"), f"{scratch_dir}/ckpt", available_now=True)
+    query.awaitTermination()
+    assert read_hourly_lab_counts(spark, f"{scratch_dir}/ckpt").count() == 0
