@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (bpe, cover_tree, language_id, lattice_hash, license_scan, order_minhash, packing, quality, ranked_bpe, sharding,
                          target_resampling, url_filter)
+from tessera.llm.url_labels import labelled_addresses
+from tessera.session import warehouse_root
 from tessera.sources.tables import table_path
 
 
@@ -50,8 +53,9 @@ def draw_documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataF
 
 
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents in 24 shards of near-equal bytes."""
-    placed = sharding.assign_shards(_table(spark, source_dir, "documents"), 24)
+    """All documents in 24 shards of near-equal bytes, by the slot map stored for their folder."""
+    folder = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
+    placed = sharding.assign_shards(_table(spark, source_dir, "documents"), 24, map_path=f"{warehouse_root(spark)}/slot-maps/{folder}-24")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
@@ -73,12 +77,9 @@ URL_RULES = (
 
 
 def judge_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A verdict for every page's address.  The addresses that a rule decides are the labelled ones."""
+    """A verdict for every page's address: the rules', else that of a model of labelled addresses."""
     pages = _table(spark, source_dir, "pages").select("page_id", "url")
-    host, path = url_filter.split_url(F.col("url"))
-    labelled = pages.select(host.alias("host"), path.alias("path")).select(
-        "host", "path", (url_filter.matching(URL_RULES, F.col("host"), F.col("path"), "verdict") == "block").alias("blocked"))
-    return url_filter.judge(pages, URL_RULES, url_filter.train(labelled)).drop("url")
+    return url_filter.judge(pages, URL_RULES, url_filter.train(labelled_addresses(spark))).drop("url")
 
 
 def scan_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

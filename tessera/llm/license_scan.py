@@ -116,7 +116,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     ``start`` is how the first line of full terms begins, null for notices.  Tables of the same form can be added.
     """
     texts = [{"license": n, "text": notice.format(name), "full": False}
-             for n, names in _NAMES.items() for name in names for notice in _NOTICES]
+             for n, names in _NAMES.items() for name in names for notice in _NOTICES
+             if notice != "{}" or not name.isalpha()]  # a line with "MIT" alone may mean the university
     texts += [{"license": n, "text": t, "full": True} for n, t in _full_terms()]
     form = canonical(_inlined(spark, texts, "license:string,text:string,full:boolean"), "text", "form")
     words = _joined(F.regexp_replace("form", r"^\s+", ""))

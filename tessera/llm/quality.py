@@ -130,11 +130,18 @@ def draw_key(seed: int = 0) -> Column:
 
 
 def draw_line(weighed: DataFrame, k: int, seed: int = 0) -> float:
-    """The key above which the ``k`` drawn rows lie; right to one row in 100,000.  Equal rows are drawn together."""
+    """The lowest key of the ``k`` drawn rows.  Only rows with equal keys, which are repeated rows, are drawn together."""
     n = weighed.count()
     if k >= n:
         return -float("inf")
-    return weighed.agg(F.percentile_approx(draw_key(seed), 1 - k / n, 100_000)).first()[0]
+    if k <= 0:
+        return float("inf")
+    keys = weighed.select(draw_key(seed).alias("key"))
+    # Quantiles good to one row in 100,000 enclose the line; the few keys between them are looked at one by one.
+    edge = 3e-5
+    low, high = keys.agg(F.percentile_approx("key", [max(0.0, 1 - k / n - edge), min(1.0, 1 - k / n + edge)], 100_000)).first()[0]
+    above = keys.where(F.col("key") > high).count()
+    return keys.where((F.col("key") >= low) & (F.col("key") <= high)).orderBy(F.desc("key")).limit(k - above).agg(F.min("key")).first()[0]
 
 
 def select_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -147,4 +154,4 @@ def select_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     weights = materialize(weigh(docs.select("doc_id", "text"), model, keep_text=False), "weights")
     line = draw_line(weights, count_good(weights, labels))
     kept = [c for c in docs.columns if c not in ("log_weight", "draw", "selected")]
-    return weigh(docs.select(*kept), model).withColumn("draw", draw_key()).withColumn("selected", F.col("draw") > line)
+    return weigh(docs.select(*kept), model).withColumn("draw", draw_key()).withColumn("selected", F.col("draw") >= line)

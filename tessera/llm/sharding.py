@@ -76,8 +76,10 @@ def stored_versions(spark, path: str) -> list[int]:
     from pyspark.errors import AnalysisException
     try:
         found = spark.read.parquet(path).select("version").distinct()
-    except AnalysisException:  # nothing stored yet
-        return []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # nothing stored yet
     return sorted(r["version"] for r in found.collect())
 
 
@@ -88,6 +90,28 @@ def load_map(spark, path: str, version: int | None = None) -> list[int]:
     return [r["shard"] for r in rows]
 
 
+def kept_map(spark, slot_bytes: Mapping[int, int], shards: int, path: str, uneven: float = 0.01) -> list[int]:
+    """The newest map stored at ``path``; the first call makes one.
+
+    If a shard has come to hold more than its share and ``uneven`` of that, or the number of shards has changed, the map is edited and
+    stored as the next version.
+    """
+    if not stored_versions(spark, path):
+        shard_of = new_map(slot_bytes, shards)
+        save_map(spark, shard_of, path)
+        return shard_of
+    shard_of = load_map(spark, path)
+    load = [0] * max(shards, 1 + max(shard_of))
+    for slot, size in slot_bytes.items():
+        load[shard_of[slot]] += size
+    if len(load) > shards or 0 in load or max(load) > (1 + uneven) * sum(load) / shards:
+        edited = rebalance(shard_of, slot_bytes, shards)
+        if edited != shard_of:
+            save_map(spark, edited, path)
+        return edited
+    return shard_of
+
+
 def _literal(shard_of: Sequence[int]) -> Column:
     return F.split(F.lit(",".join(map(str, shard_of))), ",").cast("array<int>")
 
@@ -103,16 +127,17 @@ def measured(docs: DataFrame) -> DataFrame:
     ).withColumn("virtual_slot", slot_of("doc_id", "text_crc32"))
 
 
-def assign_shards(docs: DataFrame, shards: int, shard_of: Sequence[int] | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, shard_of: Sequence[int] | None = None, map_path: str | None = None) -> DataFrame:
     """Shard of every document, and its position ``slot`` there (0, 1, 2, ... without gaps).
 
-    Without ``shard_of``, a map is made from the bytes that each slot holds; only those sums (one row per
-    slot) reach the driver.  Adds ``virtual_slot`` too.  Repeated rows each get a position; an empty table gives no rows.
+    Without ``shard_of``, a map is made from the bytes that each slot holds, or the one stored at ``map_path`` is taken and kept
+    even; only those sums (one row per slot) reach the driver.  Adds ``virtual_slot`` too.  Repeated rows each get a position; an empty table gives no rows.
     """
     rows = materialize(measured(docs), "slots")
     totals = rows.groupBy("virtual_slot").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
     if shard_of is None:
-        shard_of = new_map({r["virtual_slot"]: r["size"] for r in totals.collect()}, shards)
+        slot_bytes = {r["virtual_slot"]: r["size"] for r in totals.collect()}
+        shard_of = kept_map(docs.sparkSession, slot_bytes, shards, map_path) if map_path else new_map(slot_bytes, shards)
     shard = F.element_at(_literal(shard_of), F.col("virtual_slot") + 1)
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     firsts = totals.withColumn("shard", shard).select(

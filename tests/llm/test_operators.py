@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import (bpe, cover_tree, jobs, language_id, lattice_hash, license_scan, packing, quality,
-                         sharding, url_filter)
+                         sharding, url_filter, url_labels)
 from tests.conftest import data_dir
 
 tokenizers = pytest.importorskip("tokenizers")
@@ -135,12 +135,55 @@ def test_urls_follow_rules_then_the_model(spark):
     assert {r.verdict for r in url_filter.judge(pages, (), None).collect()} == {"allow"}
 
 
+def test_addresses_are_judged_by_what_they_are_about(spark):
+    known = url_labels.labelled_addresses(spark)
+    held = F.pmod(F.xxhash64("host"), F.lit(4)) == 0
+    pages = known.where(held).select("blocked", F.concat(F.lit("http://"), "host", "path").alias("url"))
+    rows = url_filter.judge(pages, (), url_filter.train(known.where(~held))).collect()
+    assert len(rows) > 150 and sum((r.verdict == "block") == r.blocked for r in rows) > 0.95 * len(rows)
+    hosts = {"m.casino-win.example.com": "block", "free-bets.example.com": "block", "blog.quiet-library.example.com": "allow",
+             "www.morwen.example.org": "allow"}
+    pages = spark.createDataFrame([(h, f"https://{h}/{x}/77") for h in hosts for x in ("en", "de", "fr", "es")], "wanted string, url string")
+    rows = url_filter.judge(pages, (), url_filter.train(known)).collect()
+    assert all(r.verdict == hosts[r.wanted] for r in rows)
+
+
+def test_a_stored_slot_map_is_edited_only_when_uneven(spark, scratch_dir):
+    path, texts = os.path.join(scratch_dir, "maps"), ["w" * (i % 50) for i in range(2000)]
+    place = lambda rows, shards: {r.doc_id: r.shard for r in sharding.assign_shards(table(spark, rows), shards, map_path=path).collect()}
+    first = place(texts, 4)
+    assert place(texts, 4) == first and sharding.stored_versions(spark, path) == [1]
+    grown = place(texts, 5)
+    moved = [i for i in first if first[i] != grown[i]]
+    assert sharding.stored_versions(spark, path) == [1, 2] and all(grown[i] == 4 for i in moved) and len(moved) < 600
+    heavy = place([*texts, *("x" * 5000 + str(i) for i in range(40))], 5)
+    assert sharding.stored_versions(spark, path) == [1, 2, 3] and len(heavy) == 2040
+
+
+def test_exactly_as_many_rows_are_drawn_as_asked(spark):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 7 / 3).alias("log_weight")).cache()
+    keys = sorted((r[0] for r in rows.select(quality.draw_key()).collect()), reverse=True)
+    assert [quality.draw_line(rows, k) for k in (1, 2, 9_999, 29_999)] == [keys[k - 1] for k in (1, 2, 9_999, 29_999)]
+    assert quality.draw_line(rows, 0) == float("inf") and quality.draw_line(rows, 30_000) == -float("inf")
+
+
+def test_stages_keep_every_column(spark):
+    names = ["score", "lang_pred", "selected", "draw", "log_weight", "_copy", "copy", "document", "row", "hash"]
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    docs = docs.select(*(F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names), *docs.columns)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, data_dir("sf0.001"))
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
 def test_licences_are_found_however_they_are_written(spark):
     terms = "Copyright (c) 2020 Some One\n\n" + license_scan._MIT_TERMS.upper().replace(" ", "  ")
     texts = [None, "", terms, "text\nReleased under the MIT Licence!\nmore", "We like the MIT License a lot.",
-             "x\nlicensed under GPL v3.0", "x " * 50_000]
+             "x\nlicensed under GPL v3.0", "x " * 50_000, "Universities:\nMIT\nStanford", "Notes\nLicense: MIT"]
     rows = {(r.doc_id, r.license, r.scope) for r in license_scan.scan(table(spark, texts)).collect()}
-    assert {(2, "MIT", "text"), (3, "MIT", "line"), (5, "GPL-3.0", "line")} <= rows and {r[0] for r in rows} == {2, 3, 5}
+    assert {(2, "MIT", "text"), (3, "MIT", "line"), (5, "GPL-3.0", "line")} <= rows and {r[0] for r in rows} == {2, 3, 5, 8}
 
 
 def test_held_out_languages_are_named(spark):
