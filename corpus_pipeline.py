@@ -14,10 +14,20 @@ from tessera.operators.keys import materialize
 from tessera.sources.tables import table_path
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with only the ``used`` columns in sight, so that new ones cannot replace any of the others."""
+    return docs.select(*used, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document"))
+
+
+def _together(rows: DataFrame, docs: DataFrame, *changed: str) -> DataFrame:
+    """The columns of ``docs`` again, with the text and the ``changed`` ones as they are in ``rows``."""
+    return rows.select(*(F.col(c) if c in ("text", *changed) else F.col("document")[c].alias(c) for c in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws."""
-    chosen = quality.select_good(docs, jobs.quality_labels(spark, source_dir))
-    return chosen.where("selected").select(docs.columns)
+    chosen = quality.select_good(_apart(docs, "doc_id", "text"), jobs.quality_labels(spark, source_dir))
+    return _together(chosen.where("selected"), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -29,10 +39,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     model = language_id.train(docs, reject=True)
     if model is None:
         return docs.where(F.col("text").rlike(r"\S"))
-    named = language_id.identify(docs, model)
+    named = language_id.identify(_apart(docs, "text", "lang"), model)
     unsure = F.col("lang").isin(model.unsure) & (F.col("score") > 0)
     named = named.where((F.col("lang_pred") != language_id.UNKNOWN) | unsure)
-    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return _together(named.withColumn("lang", F.coalesce("lang", "lang_pred")), docs, "lang")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
