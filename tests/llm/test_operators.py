@@ -155,7 +155,9 @@ def test_a_stored_slot_map_is_edited_only_when_uneven(spark, scratch_dir):
     assert place(texts, 4) == first and sharding.stored_versions(spark, path) == [1]
     grown = place(texts, 5)
     moved = [i for i in first if first[i] != grown[i]]
-    assert sharding.stored_versions(spark, path) == [1, 2] and all(grown[i] == 4 for i in moved) and len(moved) < 600
+    assert sharding.stored_versions(spark, path) == [1, 2] and all(grown[i] == 4 for i in moved)
+    size = lambda ids: sum(len(texts[i]) + 8 for i in ids)
+    assert size(moved) < 0.22 * size(first)  # a fifth is the new shard's share
     heavy = place([*texts, *("x" * 5000 + str(i) for i in range(40))], 5)
     assert sharding.stored_versions(spark, path) == [1, 2, 3] and len(heavy) == 2040
 
