@@ -23,7 +23,6 @@ from tessera.operators.keys import materialize
 
 WIDTH, SIMILARITY = 3, 0.8
 _SAMPLES, _TAKEN = 20, 3  # long texts with one word in ten replaced agree in no sample with a chance of 1 in 60
-_FIRST = 4  # samples that are compared first
 _LONG = 5000  # words beyond which an alignment is first looked for by whole runs
 _GROUP = 2000  # texts of one sample that one task compares with each other
 
@@ -145,11 +144,11 @@ def _common(a: list[int], b: list[int], band: int, least: float) -> int:
     return len(a) - grown.bit_count()
 
 
-def link_group(rows: Sequence[np.ndarray], side: np.ndarray, similarity: float, joined: np.ndarray | None = None) -> list[tuple[int, int]]:
+def link_group(rows: Sequence[np.ndarray], side: np.ndarray, similarity: float) -> list[tuple[int, int]]:
     """Links that join all similar texts of a group, each a row of hashed words: at most one link for each text.
 
-    ``side`` is 0 or 1.  If both occur, only texts of different sides are compared.  ``joined`` has the same number for texts that are known
-    to be in one class.  Texts already joined are not compared again, so large groups of copies cost little.
+    ``side`` is 0 or 1.  If both occur, only texts of different sides are compared.  Texts already joined are
+    not compared again, so large groups of copies cost little.
     """
     if len(rows) == 2:
         return [(0, 1)] if aligned(rows[0], rows[1], similarity) else []
@@ -165,16 +164,26 @@ def link_group(rows: Sequence[np.ndarray], side: np.ndarray, similarity: float,
     code[order] = group
     offset = np.r_[0, np.cumsum(number)]
     two = side.any() and not side.all()
-    label = np.arange(len(rows)) if joined is None else np.unique(joined, return_inverse=True)[1]
-    links = []
+    label, links = np.arange(len(rows)), []
     marked = np.zeros(len(begin), bool)
+    word = np.unique(labelled_runs(np.concatenate(rows), size, 1)[0], return_inverse=True)[1]
+    word_offset = np.r_[0, np.cumsum(size)]
+    has_word = np.zeros(len(word), bool)
 
     def join(x: int, near: np.ndarray, shared: np.ndarray) -> None:
         """Link text ``x`` with those of the texts ``near`` that are like it; ``shared`` is how many runs they have in common."""
         # A word of x without a partner spoils up to WIDTH runs of x, and one of the other text, put in between, one less.
         least = least_aligned(size[near], size[x], similarity)
         enough = shared >= number[x] - WIDTH * (size[x] - least) - (WIDTH - 1) * (size[near] - least)
-        near = near[enough & (np.minimum(size[near], size[x]) >= least)]
+        enough &= np.minimum(size[near], size[x]) >= least
+        near, least = near[enough], least[enough]
+        # Texts that only have a long passage in common lack too many of each other's words.
+        if len(near):
+            first, own = near[0], word[word_offset[x]:word_offset[x + 1]]
+            has_word[own] = True
+            common = np.add.reduceat(has_word[word[word_offset[first]:word_offset[x]]], word_offset[first:x] - word_offset[first], dtype=np.int64)
+            has_word[own] = False
+            near = near[common[near - first] >= least]
         while len(near):
             y = int(near[-1])
             near = near[:-1]
@@ -234,76 +243,59 @@ def text_digest() -> Column:
 
 
 def _compared(members: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` within each group of ``members`` (``key``, ``block``, ``row``, ``side``, ``class``), and the group's ``key``."""
+    """Links ``a``, ``b`` within each group of ``members`` (``key``, ``block``, ``row``, ``side``), and the group's ``key``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, names, texts, sides, classes = None, [], [], [], []
+        group, names, texts, sides = None, [], [], []
 
         def done() -> pa.RecordBatch:
-            links = link_group(texts, np.array(sides), similarity, np.array(classes)) if len(texts) > 1 else []
+            links = link_group(texts, np.array(sides), similarity) if len(texts) > 1 else []
             return pa.RecordBatch.from_arrays(
                 [pa.array([group[0] if group else 0] * len(links), pa.int64()), pa.array([names[x] for x, _ in links], pa.int64()),
                  pa.array([names[y] for _, y in links], pa.int64())], names=["key", "a", "b"])
 
         for batch in batches:
-            for key, block, row, side, known, data in zip(*(batch.column(c).to_pylist() for c in columns)):
+            for key, block, row, side, data in zip(*(batch.column(c).to_pylist() for c in ("key", "block", "row", "side", "words"))):
                 if (key, block) != group:
                     if len(texts) > 1:
                         yield done()
-                    group, names, texts, sides, classes = (key, block), [], [], [], []
+                    group, names, texts, sides = (key, block), [], [], []
                 names.append(row)
                 texts.append(np.frombuffer(data, "<u4"))
                 sides.append(side)
-                classes.append(known)
         yield done()
 
-    columns = ["key", "block", "row", "side", "class", "words"]
-    groups = members.join(rows.select("row", "words"), "row").select(*columns)
+    # Most texts are in no group; while the groups' members are few enough to be sent around, the words of the others stay where they are.
+    groups = dimension_join(rows.select("row", "words"), members, ["row"]).select("key", "block", "row", "side", "words")
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return groups.repartition(4 * parts, "key", "block").sortWithinPartitions("key", "block", "side", "row").mapInArrow(
         run, "key long, a long, b long")
 
 
 def _large_groups(members: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """Links within groups that are too large for one task; ``members`` has ``key``, ``row``, ``class`` and ``blocks``.
+    """Links within groups that are too large for one task; ``members`` has ``key``, ``row`` and ``blocks``.
 
     A large group is mostly one text in many versions.  So all its texts first meet one of them, block by block.  Those that are
     like it are joined with that; only texts that are left over then meet all others of the group.
     """
     members = members.withColumn("own", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
-    first = members.groupBy("key", "blocks").agg(F.min(F.struct("row", "class")).alias("first")).select(
-        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "first.*", F.lit(0).alias("side"))
-    others = members.select("key", F.col("own").alias("block"), "row", "class", F.lit(1).alias("side"))
+    first = members.groupBy("key", "blocks").agg(F.min("row").alias("row")).select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "row", F.lit(0).alias("side"))
+    others = members.select("key", F.col("own").alias("block"), "row", F.lit(1).alias("side"))
     joined = materialize(_compared(first.unionByName(others), rows, similarity), "links")
     met = joined.select("key", F.col("a").alias("row")).union(joined.select("key", F.col("b").alias("row"))).distinct()
-    # What was of one class with the first text before was not compared with it.
-    same = members.groupBy("key").agg(F.min(F.struct("row", "class"))["class"].alias("class"))
-    left = materialize(members.join(met, ["key", "row"], "left_anti").join(same, ["key", "class"], "left_anti"), "left-over")
+    left = materialize(members.join(met, ["key", "row"], "left_anti"), "left-over")
     many = left.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / _GROUP).cast("int").alias("parts"))
     # Every block of the group meets every part of what is left over.
     with_parts = members.join(many, "key").select(
-        "key", "own", "row", "class", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("side"))
+        "key", "own", "row", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("side"))
     dealt = left.join(many, "key").select(
-        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("own"), "row", "class",
+        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("own"), "row",
         F.pmod(F.xxhash64("row", F.lit(1)), F.col("parts")).cast("int").alias("part"), F.lit(1).alias("side"))
     every = with_parts.unionByName(dealt).withColumn("block", F.col("own") * 100_000 + F.col("part"))
     return joined.unionByName(_compared(every, rows, similarity))
 
 
-def _links(keyed: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """Links between texts that share a ``key`` and are not of one ``class`` yet, as a written table."""
-    group = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("texts"),
-                                     F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
-    # Samples that hold the same texts would repeat the same comparisons: one of them is enough.
-    shared = group.groupBy("n", "texts").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / _GROUP).cast("int").alias("blocks"))
-    members = materialize(keyed.join(shared, "key").select("key", "row", "class", "blocks"), "members")
-    links = _compared(members.where("blocks = 1").select("key", F.lit(0).alias("block"), "row", "class", F.lit(0).alias("side")), rows, similarity)
-    large = members.where("blocks > 1")
-    if not large.isEmpty():
-        links = links.unionByName(_large_groups(large, rows, similarity))
-    return materialize(links, "links")
-
-
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of equal and similar texts, one row for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -316,12 +308,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     # One row stands for each text; doc_id cannot name it, as it may be null or repeated.
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     copies = materialize(rows.groupBy("copy").agg(best.alias("best"), F.first("keys").alias("keys")), "copies")
-    keyed = materialize(copies.select("best.row", F.posexplode("keys").alias("sample", "key")), "keys")
-    # The first samples join most versions of a text; groups of the others are compared only as far as they hold texts of several classes.
-    links = _links(keyed.where(F.col("sample") < _FIRST).withColumn("class", F.col("row")), rows, similarity)
-    known = components(links.select("a", "b")).withColumnRenamed("node", "row")
-    later = keyed.where(F.col("sample") >= _FIRST).join(known, "row", "left").withColumn("class", F.coalesce("component", "row"))
-    links = links.unionByName(_links(later, rows, similarity))
+    keyed = materialize(copies.select("best.row", F.explode("keys").alias("key")), "keys")
+    # Samples that hold the same texts would repeat the same comparisons: one of them is enough.
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("texts")).where(
+        "n > 1").groupBy("n", "texts").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / _GROUP).cast("int").alias("blocks"))
+    members = materialize(keyed.join(shared, "key"), "members")
+    links = _compared(members.where("blocks = 1").select("key", F.lit(0).alias("block"), "row", F.lit(0).alias("side")), rows, similarity)
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        links = links.unionByName(_large_groups(large, rows, similarity))
     named = copies.select("copy", "best").join(components(links.select("a", "b")), F.col("best.row") == F.col("node"), "left").select(
         "copy", "best", F.coalesce("component", "best.row").alias("class"))
     classes = named.groupBy("class").agg(F.min("best").alias("best"))
