@@ -67,7 +67,7 @@ class Search:
         # Doubles hold whole numbers exactly up to 2 ** 53; larger scores are summed as integers.
         kind = float if queries.shape[1] * float(largest) ** 2 < 2**53 else np.int64
         self.q, self.d = queries[self.queries.order].astype(kind), data[self.data.order].astype(kind)
-        self.none = np.iinfo(np.int64).min
+        self.none = -np.iinfo(np.int64).max  # below every score, also when negated to sort
         self.scores = np.full((len(queries), k), self.none)
         self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
         if len(queries) and len(data):

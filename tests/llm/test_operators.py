@@ -121,6 +121,21 @@ def test_search_matches_brute_force_with_ties(spark):
     assert cover_tree.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_search_returns_all_rows_if_they_are_few(spark):
+    """Fewer candidates than asked for, also where most vectors are copies and only a few are scored at first."""
+    draw = np.random.default_rng(5)
+    few = draw.integers(-9, 9, (15, 4))
+    copies = np.vstack([np.zeros((400, 4), int), draw.integers(-90, 90, (12, 4))])
+    for whole in (few, copies):
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)], "vec_id long, vector array<long>")
+        found = [tuple(r) for r in cover_tree.top_k(vectors, vectors.where("vec_id % 5 = 0"), 20).collect()]
+        want = []
+        for q in range(0, len(whole), 5):
+            best = sorted((-s, i) for i, s in enumerate((whole @ whole[q]).tolist()) if i != q)[:20]
+            want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+        assert sorted(found) == want
+
+
 def test_urls_follow_rules_then_the_model(spark):
     urls = [None, "", "no-scheme.net/x", "HTTP://A.Example.NET/en/1?q#f", "http://a.example.net/fr/", "http://net", "http://internet/",
             "x://b.org/fr/://c", "http://spam.example.org/buy"]
