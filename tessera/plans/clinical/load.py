@@ -292,8 +292,9 @@ def classify_staging(staging: Staging) -> dict[str, DataFrame]:
     prows = patient_rows(staging["stage_patients"])
     known = prows.where(F.col("reason").isNull()).select("PatientID").distinct()
     arows = admission_rows(staging["stage_admissions"], known)
-    admissions = arows.where(F.col("reason").isNull()).select(
-        F.col("PatientID").alias("patient_id"), "admission_id").distinct()
+    # Diagnoses and labs are both looked up here, so the keys are worked out once.
+    admissions = materialize(arows.where(F.col("reason").isNull()).select(
+        F.col("PatientID").alias("patient_id"), "admission_id").distinct(), "admission-keys")
     labs = staging["stage_labs"]
     tests = labs.where(non_blank("LabName") & non_blank("LabUnits")).select(
         F.col("LabName").alias("lab_name")).distinct().withColumn("lab_test_id", F.lit(0))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import is_blank_or_number, is_integer_text, to_int
 from tessera.functions.text import non_blank
-from tessera.operators.joins import dimension_join
+from tessera.operators.joins import dimension_join, mark_known
 
 DROP_ORDER = ["src_file"]
 
@@ -52,18 +52,14 @@ def admission_rows(stage_admissions: DataFrame, patients: DataFrame) -> DataFram
 
     ``patients`` holds the ids of patients that load (one row per id).
     """
-    known = patients.select(F.col("PatientID").alias("_pid")).withColumn("_known", F.lit(True))
     ok_id = is_integer_text(F.col("AdmissionID"))
     rows = stage_admissions.withColumn(
         "admission_id", F.when(ok_id, to_int(F.col("AdmissionID")))
     )
-    joined = dimension_join(
-        rows.withColumnRenamed("PatientID", "_pid"), known, ["_pid"], "left",
-        salt_by=["_pid", "AdmissionID", "src_file"],
-    ).withColumnRenamed("_pid", "PatientID")
+    joined = mark_known(rows, patients, ["PatientID"], "_known", salt_by=["AdmissionID", "src_file"])
     reason = (
         F.when(~ok_id, "bad_admission_id")
-        .when(F.col("_known").isNull(), "unknown_patient")
+        .when(~F.col("_known"), "unknown_patient")
         .when(F.col("AdmissionStartDate").isNull(), "missing_start")
     )
     return joined.withColumn("reason", reason).drop("_known")
@@ -73,10 +69,8 @@ def _with_admission(rows: DataFrame, admissions: DataFrame, salt_by: list[str])
     """Add ``admission_id`` and ``_adm`` (true when that admission loads)."""
     ok_id = is_integer_text(F.col("AdmissionID"))
     rows = rows.withColumn("admission_id", F.when(ok_id, to_int(F.col("AdmissionID"))))
-    keys = admissions.select(F.col("patient_id").alias("PatientID"), "admission_id").withColumn(
-        "_adm", F.lit(True)
-    )
-    return dimension_join(rows, keys, ADMISSION_KEY, "left", salt_by=salt_by)
+    keys = admissions.select(F.col("patient_id").alias("PatientID"), "admission_id")
+    return mark_known(rows, keys, ADMISSION_KEY, "_adm", salt_by=salt_by)
 
 
 def diagnosis_rows(stage_diagnoses: DataFrame, admissions: DataFrame) -> DataFrame:
@@ -89,7 +83,7 @@ def diagnosis_rows(stage_diagnoses: DataFrame, admissions: DataFrame) -> DataFra
     rows = _with_admission(coded, admissions,
                            ["PatientID", "AdmissionID", "PrimaryDiagnosisCode", "src_file"])
     return rows.withColumn(
-        "reason", F.when(F.col("_adm").isNull(), "unknown_admission")
+        "reason", F.when(~F.col("_adm"), "unknown_admission")
     ).drop("_adm")
 
 
@@ -108,7 +102,7 @@ def lab_rows(stage_labs: DataFrame, lab_tests: DataFrame, admissions: DataFrame,
     )
     reason = (
         F.when(F.col("lab_test_id").isNull(), "unknown_test")
-        .when(F.col("_adm").isNull(), "unknown_admission")
+        .when(~F.col("_adm"), "unknown_admission")
         .when(~is_blank_or_number(F.col("LabValue")), "bad_lab_value")
         .when(F.col("LabDateTime").isNull(), "missing_time")
     )
