@@ -19,6 +19,7 @@ that differ are resolved by their values, so the choice is reproducible.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from tessera.functions.numbers import blank_to_null_float, is_integer_text, to_i
 from tessera.functions.text import non_blank
 from tessera.operators import checks
 from tessera.operators.joins import dimension_join
-from tessera.operators.keys import dense_ids, first_per_key, materialize
+from tessera.operators.keys import aggregate_rare_keys, dense_ids, first_per_key, materialize
 from tessera.operators.loads import conform, insert_if_absent, replace_table, run_together
 from tessera.operators.publish import PublishConflict, new_folder, publish, published
 from tessera.plans.clinical.staging import (DROP_ORDER, admission_rows, diagnosis_rows, lab_rows,
@@ -89,8 +90,9 @@ def label_candidates(staging: Staging) -> DataFrame:
         F.struct(F.lit("lab_tests").alias("lookup"), F.col("LabName").alias("label"),
                  F.col("LabUnits").alias("unit")),
     )).alias("c")).select("c.*")
-    return patients.unionByName(labs).where(non_blank("label")).groupBy("lookup", "label").agg(
-        F.min("unit").alias("unit"))
+    # A minimum of texts would sort every staging row, so the few different labels are written first.
+    different = materialize(patients.unionByName(labs).where(non_blank("label")).distinct(), "labels")
+    return different.groupBy("lookup", "label").agg(F.min("unit").alias("unit"))
 
 
 def number_new_labels(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -189,15 +191,17 @@ def diagnosis_table(valid_diagnoses: DataFrame) -> DataFrame:
                         F.col("PrimaryDiagnosisCode").alias("diagnosis_code"))
 
 
-def lab_result_table(valid_labs: DataFrame) -> DataFrame:
-    """One result per (patient, admission, test, time) from its earliest drop."""
-    rows = valid_labs.withColumn("lab_value", blank_to_null_float(F.col("LabValue")))
-    first = first_per_key(rows, ["PatientID", "admission_id", "lab_test_id", "LabDateTime"],
-                          DROP_ORDER, ["lab_value"])
-    return first.select(
-        F.col("PatientID").alias("patient_id"), "admission_id", "lab_test_id", "lab_value",
-        F.col("LabDateTime").alias("lab_datetime"),
-    )
+def lab_result_table(valid_labs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One result per (patient, admission, test, time) from its earliest drop; results of one admission lie together.
+
+    ``within`` names columns that depend on the patient; they are kept, and results that share them lie together first.
+    """
+    key = [*within, "patient_id", "admission_id", "lab_test_id", "lab_datetime"]
+    rows = valid_labs.select(*within, F.col("PatientID").alias("patient_id"), "admission_id", "lab_test_id",
+                             F.col("LabDateTime").alias("lab_datetime"), *DROP_ORDER,
+                             blank_to_null_float(F.col("LabValue")).alias("lab_value"))
+    first = aggregate_rare_keys(rows, key, F.min(F.struct(*DROP_ORDER, "lab_value")).alias("first"))
+    return first.select(*key, F.col("first.lab_value").alias("lab_value"))
 
 
 def _written_together(tables: Tables, schema_of: dict) -> Tables:
@@ -383,7 +387,8 @@ def _phase(new_rows: Tables, stored: Tables, folder: str, what: str) -> tuple[Ta
     for name, df in written.items():
         required = [c for c in schemas.CLINICAL[name].fieldNames()
                     if c not in schemas.CLINICAL_NULLABLE.get(name, set())]
-        parts.append(checks.key_checks(df, name, required, schemas.CLINICAL_KEYS[name]))
+        if name != "admission_lab_results" or checks.may_violate_keys(df, required, schemas.CLINICAL_KEYS[name]):
+            parts.append(checks.key_checks(df, name, required, schemas.CLINICAL_KEYS[name]))
         if name in schemas.CLINICAL_LABELS:
             parts.append(checks.unique(after[name], name, [schemas.CLINICAL_LABELS[name]],
                                        "unique_label"))
@@ -464,15 +469,15 @@ def _insert(staging: Staging, stored: Tables, folder: str, retry: bool) -> int:
     drows = diagnosis_rows(with_waiting("stage_diagnoses", {"unknown_admission": admitted}), stored["admissions"])
     labs = with_waiting("stage_labs", {"unknown_admission": admitted, "unknown_test": brought("lab_tests", "lab_name", "LabName")})
     lrows = materialize(lab_rows(labs, stored["lab_tests"], stored["admissions"], keep_unknown=True), "lab-rows")
+    results, stored_results = lrows.where(F.col("reason").isNull()), stored["admission_lab_results"]
+    lab_key = schemas.CLINICAL_KEYS["admission_lab_results"]
     facts = {
         "admission_primary_diagnoses": insert_if_absent(
             diagnosis_table(drows.where(F.col("reason").isNull())),
             stored["admission_primary_diagnoses"], ["patient_id", "admission_id"],
             schema_of["admission_primary_diagnoses"]),
         "admission_lab_results": insert_if_absent(
-            lab_result_table(lrows.where(F.col("reason").isNull())), stored["admission_lab_results"],
-            ["patient_id", "admission_id", "lab_test_id", "lab_datetime"],
-            schema_of["admission_lab_results"]),
+            lab_result_table(results), stored_results, lab_key, schema_of["admission_lab_results"]),
     }
     stored, n_facts = _phase(facts, stored, folder, "clinical facts")
 
