@@ -32,7 +32,7 @@ from tessera.functions.text import non_blank
 from tessera.operators import checks
 from tessera.operators.joins import dimension_join
 from tessera.operators.keys import aggregate_rare_keys, dense_ids, first_per_key, materialize
-from tessera.operators.loads import conform, insert_if_absent, replace_table, run_together
+from tessera.operators.loads import conform, insert_if_absent, replace_table, run_together, stored_beside
 from tessera.operators.publish import PublishConflict, new_folder, publish, published
 from tessera.plans.clinical.staging import (DROP_ORDER, admission_rows, diagnosis_rows, lab_rows,
                                             patient_rows)
@@ -471,6 +471,9 @@ def _insert(staging: Staging, stored: Tables, folder: str, retry: bool) -> int:
     lrows = materialize(lab_rows(labs, stored["lab_tests"], stored["admissions"], keep_unknown=True), "lab-rows")
     results, stored_results = lrows.where(F.col("reason").isNull()), stored["admission_lab_results"]
     lab_key = schemas.CLINICAL_KEYS["admission_lab_results"]
+    if retry:
+        stored_results = stored_beside(results.select(F.col("PatientID").alias("patient_id"), "admission_id"), stored_results,
+                                       ["patient_id", "admission_id"], lab_key)
     facts = {
         "admission_primary_diagnoses": insert_if_absent(
             diagnosis_table(drows.where(F.col("reason").isNull())),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera import schemas
 from tessera.operators.checks import may_violate_keys
 from tessera.operators.keys import aggregate_rare_keys
+from tessera.operators.loads import stored_beside
 from tessera.plans.clinical.load import label_candidates, lab_result_table
 
 
@@ -58,3 +59,9 @@ def test_hashes_clear_keys_only_without_violations(spark):
     assert not check([("x", 1), ("x", 2), ("y", 1)])
     assert check([("x", 1), ("x", 1)])
     assert check([(None, 1)])
+
+
+def test_only_stored_keys_of_incoming_groups_are_compared(spark):
+    stored = spark.createDataFrame([("P", 1, 1), ("P", 1, 2), ("P", 2, 1), ("Q", 1, 1)], "p string, a int, t int")
+    incoming = spark.createDataFrame([("P", 1), ("P", 1), ("R", 1)], "p string, a int")
+    assert {tuple(r) for r in stored_beside(incoming, stored, ["p", "a"], ["p", "a", "t"]).collect()} == {("P", 1, 1), ("P", 1, 2)}
