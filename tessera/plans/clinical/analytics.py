@@ -20,7 +20,7 @@ from tessera.functions.dates import (completed_years, days_between_ts, hours_bet
 from tessera.functions.numbers import blank_to_null_float
 from tessera.functions.text import non_blank
 from tessera.operators.joins import dimension_join
-from tessera.operators.keys import neighbour_rows
+from tessera.operators.keys import aggregate_rare_keys, neighbour_rows
 from tessera.plans.clinical.staging import drop_date, lab_rows, patient_rows
 
 Tables = dict[str, DataFrame]
@@ -135,7 +135,8 @@ def lab_test_stats(t: Tables) -> DataFrame:
 
 def latest_lab_per_admission(t: Tables) -> DataFrame:
     """The most recent result of each test in each admission."""
-    per = t["admission_lab_results"].groupBy("patient_id", "admission_id", "lab_test_id").agg(
+    per = aggregate_rare_keys(
+        t["admission_lab_results"], ["patient_id", "admission_id", "lab_test_id"],
         F.max(F.struct("lab_datetime", "lab_value")).alias("last"),
         F.count(F.lit(1)).alias("n_results"),
     )

@@ -11,6 +11,7 @@ from tessera import schemas
 from tessera.operators.checks import may_violate_keys
 from tessera.operators.keys import aggregate_rare_keys
 from tessera.operators.loads import stored_beside
+from tessera.plans.clinical.analytics import latest_lab_per_admission
 from tessera.plans.clinical.load import label_candidates, lab_result_table
 
 
@@ -41,6 +42,10 @@ def test_lab_results_are_not_sorted_before_the_shuffle(spark):
     results = lab_result_table(rows)
     assert not any("Aggregate" in line for line in below_range_shuffle(results))
     assert {(r.patient_id, r.lab_value) for r in results.collect()} == {("P", 5.0), ("Q", None)}
+    latest = latest_lab_per_admission({"admission_lab_results": spark.createDataFrame(
+        [("P", 1, 1, 2.5, time)], schemas.CLINICAL["admission_lab_results"])})
+    assert not any("Aggregate" in line for line in below_range_shuffle(latest))
+    assert latest.first().latest_value == 2.5
 
 
 def test_labels_are_gathered_without_sorting_the_staging_rows(spark):
