@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera import schemas
 from tessera.functions.dates import hour_start
 from tessera.functions.text import non_blank
-from tessera.operators.loads import conform, overwrite_partitions, read_table
+from tessera.operators.loads import overwrite_partitions, read_table, stored_beside
 from tessera.plans.clinical.load import lab_result_table, rejected
 from tessera.plans.clinical.staging import lab_rows
 
@@ -59,14 +59,16 @@ def start_lab_results(labs: DataFrame, lab_tests: DataFrame, admissions: DataFra
         spark = batch.sparkSession
         rows = lab_rows(batch, lab_tests, admissions).persist()
         stored = read_table(spark, results_path, RESULTS_BY_BATCH)
-        candidates = conform(lab_result_table(rows.where(F.col("reason").isNull())), RESULTS)
-        candidates = candidates.withColumn("bucket", patient_bucket(F.col("patient_id")))
+        valid = rows.where(F.col("reason").isNull()).withColumn("bucket", patient_bucket(F.col("PatientID")))
         # Only these buckets' folders are listed and read: one number for each of at most BUCKETS.
-        touched = [r["bucket"] for r in candidates.select("bucket").distinct().collect()]
+        touched = [r["bucket"] for r in valid.select("bucket").distinct().collect()]
         earlier = stored.where(F.col("bucket").isin(touched) & (F.col("batch_id") != F.lit(batch_id))).select(*LAB_KEY)
-        fresh = candidates.join(earlier, LAB_KEY, "left_anti").select(*RESULTS.fieldNames(), "bucket", F.lit(batch_id).alias("batch_id"))
-        # One file for each bucket, or a few for one that holds much more than others.
-        overwrite_partitions(fresh.hint("rebalance", "bucket"), results_path, ["bucket", "batch_id"])
+        if batch_id:
+            earlier = stored_beside(valid.select(F.col("PatientID").alias("patient_id"), "admission_id"), earlier, LAB_KEY[:2], LAB_KEY)
+        # Results of a bucket lie together, so each bucket gets one file or a few.
+        fresh = lab_result_table(valid, within=["bucket"]).join(earlier, LAB_KEY, "left_anti").select(
+            *(F.col(f.name).cast(f.dataType) for f in RESULTS.fields), "bucket", F.lit(batch_id).alias("batch_id"))
+        overwrite_partitions(fresh, results_path, ["bucket", "batch_id"])
         bad = rejected(rows, "stage_labs", [c for c in batch.columns])
         overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_path,
                              ["batch_id"])  # a replayed batch replaces its own rejects
