@@ -20,7 +20,7 @@ from tessera.functions.dates import (completed_years, days_between_ts, hours_bet
 from tessera.functions.numbers import blank_to_null_float
 from tessera.functions.text import non_blank
 from tessera.operators.joins import dimension_join
-from tessera.operators.keys import aggregate_rare_keys, neighbour_rows
+from tessera.operators.keys import aggregate_rare_keys, materialize, neighbour_rows
 from tessera.plans.clinical.staging import drop_date, lab_rows, patient_rows
 
 Tables = dict[str, DataFrame]
@@ -282,9 +282,9 @@ def lab_unit_conflicts(stage_labs: DataFrame) -> DataFrame:
 
 
 def accepted_labs(stage_labs: DataFrame, t: Tables) -> DataFrame:
-    """Staged lab rows that the load accepts, with their value as a 4-byte float (``value``)."""
+    """Staged lab rows that the load accepts, with their value as a 4-byte float (``value``), written once."""
     rows = lab_rows(stage_labs, t["lab_tests"], t["admissions"]).where(F.col("reason").isNull())
-    return rows.withColumn("value", blank_to_null_float(F.col("LabValue")))
+    return materialize(rows.withColumn("value", blank_to_null_float(F.col("LabValue"))).drop("reason", "LabValue", "AdmissionID"), "accepted-labs")
 
 
 def lab_results_by_unit(stage_labs: DataFrame, t: Tables) -> DataFrame:
@@ -294,7 +294,8 @@ def lab_results_by_unit(stage_labs: DataFrame, t: Tables) -> DataFrame:
     the smallest one.  Results without a unit are a group of their own.
     """
     rows = accepted_labs(stage_labs, t).withColumn("unit", F.nullif("LabUnits", F.lit("")))
-    results = rows.groupBy("LabName", "unit", "PatientID", "admission_id", "LabDateTime").agg(
+    results = aggregate_rare_keys(
+        rows.drop("LabUnits", "lab_test_id"), ["PatientID", "admission_id", "LabName", "unit", "LabDateTime"],
         F.min(F.struct("src_file", F.col("value").isNull().alias("blank"), "value"))["value"].cast("double").alias("v"))
     return results.groupBy(F.col("LabName").alias("lab_name"), "unit").agg(
         F.count(F.lit(1)).alias("n_results"), F.count("v").alias("n_values"),
