@@ -305,7 +305,8 @@ def lab_results_by_unit(stage_labs: DataFrame, t: Tables) -> DataFrame:
 def lab_value_corrections(stage_labs: DataFrame, t: Tables) -> DataFrame:
     """Stored lab results whose last drop sent another value than the first, which the load keeps."""
     sent = F.struct("src_file", "value")
-    per = accepted_labs(stage_labs, t).groupBy("PatientID", "admission_id", "lab_test_id", "LabDateTime").agg(
+    per = aggregate_rare_keys(
+        accepted_labs(stage_labs, t).drop("LabName", "LabUnits"), ["PatientID", "admission_id", "lab_test_id", "LabDateTime"],
         F.min(sent).alias("first"), F.max(sent).alias("last"))
     return per.where((F.col("first.src_file") < F.col("last.src_file")) & ~F.col("first.value").eqNullSafe(F.col("last.value"))).select(
         F.col("PatientID").alias("patient_id"), "admission_id", "lab_test_id", F.col("LabDateTime").alias("lab_datetime"),
