@@ -201,7 +201,7 @@ def lab_result_table(valid_labs: DataFrame, within: Sequence[str] = ()) -> DataF
                              F.col("LabDateTime").alias("lab_datetime"), *DROP_ORDER,
                              blank_to_null_float(F.col("LabValue")).alias("lab_value"))
     first = aggregate_rare_keys(rows, key, F.min(F.struct(*DROP_ORDER, "lab_value")).alias("first"))
-    return first.select(*key, F.col("first.lab_value").alias("lab_value"))
+    return first.select(*key[:-1], F.col("first.lab_value").alias("lab_value"), "lab_datetime")
 
 
 def _written_together(tables: Tables, schema_of: dict) -> Tables:
