@@ -7,7 +7,10 @@ import io
 
 import pytest
 
+from tessera.functions.dates import COMPACT_DATE_PATTERN
 from tessera.jobs import clinical, sales
+from tessera.plans.sales.extract import parse_lines
+from tessera.sources.tables import read_input
 from tests.conftest import data_dir
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
@@ -44,3 +47,8 @@ def test_clinical_plans(spark, name):
 def test_top_k_is_limited_before_the_shuffle(spark):
     text = plan(sales.quarterly_top_customers(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_parsing_checks_each_line_once(spark):
+    text = plan(parse_lines(read_input(spark, data_dir("sf0.001"), "order_extract")))
+    assert text.count(COMPACT_DATE_PATTERN) == 1
