@@ -40,9 +40,10 @@ def survey(lines: DataFrame) -> DataFrame:
     file has as ``first_text`` (number of the first line with text), ``header`` (its first line) and ``open`` (whether it ends in a quoted field)."""
     row = F.monotonically_increasing_id()
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    # Spark sorts all rows for the first text of a group, unless something is collected as well: then it keeps the few groups in memory.
     counted = lines.select("*", row.alias("row"), quotes.alias("quotes"), (strip_ws("value") != "").alias("text")).groupBy(
-        "path", "src_file", "block", "split").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("quotes").alias("quotes"), F.min("row").alias("row"),
+        "path", "block", "split").agg(
+        F.collect_set("src_file")[0].alias("src_file"), F.count(F.lit(1)).alias("n"), F.sum("quotes").alias("quotes"), F.min("row").alias("row"),
         F.min(F.when(F.col("text"), F.col("row"))).alias("text_row"), F.min_by(F.when(F.col("block") == 0, F.col("value")), "row").alias("first"))
     file = Window.partitionBy("path")
     earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

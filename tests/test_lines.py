@@ -8,8 +8,9 @@ import random
 
 import pytest
 
-from tessera.sources.lines import OpenQuoteError, numbered_lines
+from tessera.sources.lines import OpenQuoteError, numbered_lines, read_lines, survey
 from tessera.sources.tsv import NamedFiles
+from tests.test_plans import plan
 
 
 @pytest.fixture(params=["40", "500", "134217728"])
@@ -54,3 +55,9 @@ def test_an_open_quote_is_an_error(spark, scratch_dir):
     write(scratch_dir, "a.tsv", 'A\tB\n1\t"2\n3\t4\n')  # made up: the quote never closes
     with pytest.raises(OpenQuoteError, match="a.tsv"):
         NamedFiles.read(spark, scratch_dir, ["A", "B"])
+
+
+def test_survey_keeps_lines_unsorted(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.tsv").write_text("x\ty\n1\t2\n")
+    monkeypatch.setattr("tessera.sources.lines.materialize", lambda df, purpose: df)
+    assert "SortAggregate" not in plan(survey(read_lines(spark, str(tmp_path))))
