@@ -8,7 +8,8 @@ import os
 import pytest
 
 from tessera import schemas
-from tessera.plans.assistant.answers import answered_sql_results
+from tessera.plans.assistant import answers
+from tessera.plans.assistant.answers import answered_sql_results, shared_form
 
 # Made-up answers and what becomes of them.
 ANSWERS = {
@@ -68,3 +69,59 @@ def test_files_cannot_be_read_by_path(spark, scratch_dir):
 
 def test_no_answers(spark):
     assert answered_sql_results(spark.createDataFrame([], schemas.ASSISTANT_RESPONSES), lambda session: {}).count() == 0
+
+
+# Made-up questions asked of several values, with the number of rows for each value.
+ALIKE = {
+    "SELECT count(*) FROM Region WHERE Region = '{}'": {"South": 1, "West": 1, "Nowhere": 1},
+    "SELECT Region, max(RegionID) FROM Region WHERE Region = '{}' GROUP BY 1 ORDER BY 2 DESC LIMIT 2": {"South": 1, "West": 1, "Nowhere": 0},
+    "SELECT a.*, b.* FROM Region a CROSS JOIN Region b WHERE a.RegionID = {} -- pairs": {"1": 3, "2": 3, "9": 0},
+    "SELECT b.Region FROM Region a JOIN Region b ON b.RegionID >= a.RegionID WHERE a.Region = '{}' ORDER BY 1 LIMIT 2": {"South": 2, "West": 2, "East": 1},
+}
+# These cannot share a run: one value is no number, a subquery compares it, the rows are sorted in full, the sort fails.
+APART = {
+    "SELECT * FROM Region WHERE RegionID = '{}'": {"1": 1, "2": 1, "one": None},
+    "SELECT * FROM Region WHERE RegionID IN (SELECT RegionID FROM Region WHERE Region = '{}')": {"South": 1, "Nowhere": 0},
+    "SELECT * FROM Region WHERE Region = '{}' ORDER BY RegionID": {"South": 1, "Nowhere": 0},
+    "SELECT * FROM Region WHERE Region = '{}' ORDER BY CAST(Region AS INT)": {"South": None, "West": None},
+}
+
+
+def run_counted(spark, monkeypatch, asked):
+    """Rows per statement (None: failed), and the statements that ran alone."""
+    alone = []
+    original = answers.run_statement
+
+    def run_statement(session, statement, **run):
+        if not run:
+            alone.append(statement)
+        return original(session, statement, **run)
+
+    monkeypatch.setattr(answers, "run_statement", run_statement)
+    want = {sql.format(value): n for sql, values in asked.items() for value, n in values.items()}
+    rows = [(i, dt.datetime(2024, 1, 1), "q", text) for i, text in enumerate(want)]
+    regions = lambda session: {"Region": session.createDataFrame([(1, "South"), (2, "West"), (3, "East")], "RegionID long, Region string")}
+    found = {r.response_id: r for r in answered_sql_results(spark.createDataFrame(rows, schemas.ASSISTANT_RESPONSES), regions).collect()}
+    assert {text: found[i].n_rows for i, text in enumerate(want)} == want
+    assert all(found[i].status == ("failed" if n is None else "ok") for i, n in enumerate(want.values()))
+    return alone
+
+
+def test_answers_that_differ_in_values_share_a_run(spark, monkeypatch):
+    assert run_counted(spark, monkeypatch, ALIKE) == []
+
+
+def test_answers_that_cannot_share_a_run_have_their_own_results(spark, monkeypatch):
+    assert len(run_counted(spark, monkeypatch, APART)) == sum(len(values) for values in APART.values())
+
+
+@pytest.mark.parametrize("sql, form, found", [
+    ("a = 'x' AND b = 12", "a = v.text0 AND b = v.number1", ["x", "12"]),
+    ("a >= 'x' OR a != 'y' OR a <= 3 OR a = 1.5 OR a = 2L", None, []),
+    ("a = 'it''s' OR a = 'x' 'y'", None, []),
+    ("\" = 'x'\" || ' = ' || `= 1` -- = 'x'", None, []),
+    (r"a = 'x' OR a = '\'' OR b = ' = 1'", None, []),
+    ("a /* ' */ = 'x'", None, []),
+])
+def test_shared_form_replaces_compared_values_only(sql, form, found):
+    assert shared_form(sql, "v") == (form or sql, found)
